@@ -46,28 +46,29 @@ def load_bands(item_info: DataFrame) -> Bands:
 
     Fails with :class:`BandTableError` unless each item appears exactly once
     (names compared without case, 'PM2.5' read as 'PM2_5') and every row has
-    strictly ascending bounds.  Rows of other items are allowed.
+    strictly ascending bounds.  Rows of other items are allowed.  The check is
+    one grouped aggregate whose result has at most seven rows (six items and
+    "any other name"), which is all that reaches the driver.
     """
     key = item_match_key(F.col("item_name"))
-    aggs = [F.count_if(~F.coalesce(_ascending(item_info), F.lit(False))).alias("unordered")]
-    for label in ITEM_LABELS:
-        hit = key == F.lit(label)
-        aggs.append(F.count_if(hit).alias(f"n_{label}"))
-        for bound in BOUND_COLUMNS:
-            aggs.append(F.max(F.when(hit, F.col(bound).cast("double"))).alias(f"{label}_{bound}"))
-    summary = item_info.agg(*aggs).first()
+    group = F.when(key.isin(*ITEM_LABELS), key).otherwise(F.lit(None).cast("string")).alias("item")
+    summary = item_info.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.coalesce(_ascending(item_info), F.lit(False))).alias("unordered"),
+        *[F.max(F.col(b).cast("double")).alias(b) for b in BOUND_COLUMNS],
+    )
+    found = {row["item"]: row for row in summary.collect()}
     problems = []
-    if summary["unordered"]:
-        problems.append(f"{summary['unordered']} row(s) without good < normal < bad < very_bad")
+    unordered = sum(row["unordered"] for row in found.values())
+    if unordered:
+        problems.append(f"{unordered} row(s) without good < normal < bad < very_bad")
     for label in ITEM_LABELS:
-        n = summary[f"n_{label}"]
+        n = found[label]["rows"] if label in found else 0
         if n != 1:
             problems.append(f"item {label} appears {n} time(s), expected once")
     if problems:
         raise BandTableError("invalid band table: " + "; ".join(problems))
-    return Bands(
-        {label: tuple(float(summary[f"{label}_{b}"]) for b in BOUND_COLUMNS) for label in ITEM_LABELS}
-    )
+    return Bands({label: tuple(float(found[label][b]) for b in BOUND_COLUMNS) for label in ITEM_LABELS})
 
 
 def threshold_table(item_info: DataFrame) -> DataFrame:
