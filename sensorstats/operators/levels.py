@@ -49,24 +49,34 @@ def station_counts(quality: DataFrame) -> DataFrame:
     )
 
 
-def level_share(quality: DataFrame) -> DataFrame:
-    """Fraction of a station's valid readings at each level, per item and position.
+def level_counts_with_totals(quality: DataFrame) -> DataFrame:
+    """Valid readings per item, station position and level next to the station's total over all positions.
 
-    Rows with a NULL station are left out.  The denominator counts the station's
-    valid readings over all its positions, so a moved station's shares sum to 1
-    across positions.
+    NULL stations are left out.  The total is a window sum over the aggregated
+    counts, which gives the same rows as joining the counts with per-station
+    totals but aggregates the readings only once.
     """
     counts = (
         valid_readings(quality.filter(F.col(STATION).isNotNull()), list(POSITION_KEYS))
         .groupBy("item", *POSITION_KEYS, "level")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    station_total = F.sum("count").over(Window.partitionBy("item", STATION))
+    return counts.withColumn("total_count", F.sum("count").over(Window.partitionBy("item", STATION)))
+
+
+def level_share(quality: DataFrame) -> DataFrame:
+    """Fraction of a station's valid readings at each level, per item and position.
+
+    Rows with a NULL station are left out.  The denominator counts the station's
+    valid readings over all its positions, so a moved station's shares sum to 1
+    across positions.
+    """
+    counts = level_counts_with_totals(quality)
     return counts.select(
         "item",
         *POSITION_KEYS,
         "level",
-        (F.col("count").cast("double") / station_total.cast("double")).alias("percentage"),
+        (F.col("count").cast("double") / F.col("total_count").cast("double")).alias("percentage"),
     )
 
 

@@ -56,6 +56,10 @@ def station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.station_counts(inputs.quality(spark, data_dir))
 
 
+def level_counts_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.level_counts_with_totals(inputs.quality(spark, data_dir))
+
+
 def level_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main result: each station's share of valid readings at each level, per item."""
     return ops.level_share(inputs.quality(spark, data_dir))
@@ -178,3 +182,11 @@ THRESHOLD_TABLE_SQL = (
 )
 NORMALIZE_ITEM_NAME_SQL = "SELECT item_code, item_name, replace(item_name, 'PM2.5', 'PM2_5') AS item FROM item_info"
 NORMALIZE_ADDRESS_SQL = "SELECT DISTINCT address, replace(address, ',', ';') AS normalized FROM readings"
+LEVEL_COUNTS_WITH_TOTALS_SQL = (
+    _QL + ",\n"
+    f"counts AS (SELECT item, station, latitude, longitude, level, count(*) AS count FROM {_VALID} "
+    "AND station IS NOT NULL GROUP BY ALL)\n"
+    "SELECT c.item, c.station, c.latitude, c.longitude, CAST(c.level AS INTEGER) AS level, c.count, t.total_count "
+    "FROM counts c JOIN (SELECT item, station, sum(count) AS total_count FROM counts GROUP BY ALL) t "
+    "ON c.item = t.item AND c.station = t.station"
+)

@@ -40,6 +40,11 @@ def rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rolling_mean_24h(inputs.quality(spark, data_dir))
 
 
+def rolling_24h_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 24-hour particulate means per station and hour, with the level each mean reaches."""
+    return ops.rolling_24h_levels(inputs.quality(spark, data_dir), inputs.bands(spark, data_dir))
+
+
 def daily_worst_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_worst_level(inputs.quality(spark, data_dir))
 
@@ -168,3 +173,19 @@ ANOMALY_READINGS_SQL = (
     "FROM rows r JOIN stats s ON r.station = s.station AND r.hod = s.hod "
     "WHERE s.stddev IS NOT NULL AND s.stddev <> 0 AND abs((r.pm10 - s.mean) / s.stddev) > 3"
 )
+
+
+def _level_sql(value: str, label: str) -> str:
+    steps = " ".join(
+        f"WHEN {value} < (SELECT {b} FROM bands WHERE item = '{label}') THEN {i}"
+        for i, b in enumerate(("good", "normal", "bad", "very_bad"))
+    )
+    return f"CASE WHEN {value} IS NULL THEN NULL {steps} ELSE 4 END"
+
+
+ROLLING_24H_LEVEL_SQL = (
+    "WITH bands AS (SELECT upper(replace(upper(item_name), 'PM2.5', 'PM2_5')) AS item, good, normal, bad, very_bad "
+    "FROM item_info), means AS (" + ROLLING_24H_MEAN_SQL + ")\n"
+    "SELECT *, CAST(" + _level_sql("avg24_pm10", "PM10") + " AS INTEGER) AS level24_pm10, "
+    "CAST(" + _level_sql("avg24_pm2_5", "PM2_5") + " AS INTEGER) AS level24_pm2_5 FROM means"
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorstats.columns import ITEMS, QUALITY_COLUMNS, STATION, TIME, WIND_NUMERIC_COLUMNS
+from sensorstats.columns import ITEMS, QUALITY_COLUMNS, SENTINEL_COLUMNS, STATION, TIME, WIND_NUMERIC_COLUMNS
 from sensorstats.functions import calendar as cal
 from sensorstats.operators import profiles as ops
 from sensorstats.operators.reshape import first_rows, year_over_year
@@ -72,6 +72,11 @@ def describe_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.describe(inputs.quality(spark, data_dir), _ITEM_COLUMNS)
 
 
+def describe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed summary of the stored readings before any cleaning (sentinels, NaN and faults included)."""
+    return ops.describe(tables.readings(spark, data_dir), list(SENTINEL_COLUMNS))
+
+
 def describe_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.describe(tables.wind(spark, data_dir), list(WIND_NUMERIC_COLUMNS))
 
@@ -170,6 +175,11 @@ DESCRIBE_QUALITY_SQL = _Q + " UNION ALL ".join(
     f"min({c}) AS min, max({c}) AS max FROM quality"
     for c in _ITEM_COLUMNS
 )
+DESCRIBE_READINGS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM readings"
+    for c in ("station", "latitude", "longitude", *_ITEM_COLUMNS)
+)
 DESCRIBE_WIND_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
     f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM wind"
