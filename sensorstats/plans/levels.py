@@ -190,3 +190,8 @@ LEVEL_COUNTS_WITH_TOTALS_SQL = (
     "FROM counts c JOIN (SELECT item, station, sum(count) AS total_count FROM counts GROUP BY ALL) t "
     "ON c.item = t.item AND c.station = t.station"
 )
+STATION_LEVEL_DISTRIBUTION_SQL = (
+    "WITH shares AS (" + LEVEL_SHARE_SQL + ")\n"
+    "SELECT item, station, latitude, longitude, "
+    "list({'level': level, 'percentage': percentage} ORDER BY level) AS levels FROM shares GROUP BY ALL"
+)
