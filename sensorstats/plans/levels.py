@@ -25,14 +25,28 @@ from sensorstats.sources.csv_files import read_result_csv, write_single_csv_per_
 LEVEL_SHARE_FILE_SCHEMA = "station bigint, latitude double, longitude double, level int, percentage double"
 
 
+def write_quality_table(quality: DataFrame, path: str) -> None:
+    """Write quality rows as Parquet partitioned by calendar year.
+
+    Analyses over a time range then read only the matching year folders, and
+    the year column is derived, so no reading column changes.
+    """
+    with_year = quality.withColumn("year", F.year(F.col(TIME)))
+    with_year.write.mode("errorifexists").partitionBy("year").parquet(path)
+
+
+def read_quality_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*QUALITY_COLUMNS)
+
+
 def quality_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the band table, build the quality table and write it as Parquet.
 
     Returns the written table, so later actions read it instead of recomputing it.
     """
     path = out_dir or fresh_output_dir(spark, "quality")
-    inputs.quality(spark, data_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*QUALITY_COLUMNS)
+    write_quality_table(inputs.quality(spark, data_dir), path)
+    return read_quality_table(spark, path)
 
 
 def classify_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sensorstats.operators import levels as level_ops
 from sensorstats.operators import wind as wind_ops
 from sensorstats.plans import inputs
+from sensorstats.plans.levels import read_quality_table, write_quality_table
 from sensorstats.session import fresh_output_dir
 from sensorstats.sources import tables
 from sensorstats.sources.csv_files import write_single_csv_per_value
@@ -27,8 +28,8 @@ def full_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     root = out_dir or fresh_output_dir(spark, "report")
     quality_path = f"{root}/quality"
     shares_path = f"{root}/level_share"
-    inputs.quality(spark, data_dir).write.mode("errorifexists").parquet(quality_path)
-    quality = spark.read.parquet(quality_path)
+    write_quality_table(inputs.quality(spark, data_dir), quality_path)
+    quality = read_quality_table(spark, quality_path)
     write_single_csv_per_value(level_ops.level_share(quality), "item", shares_path)
     hourly = wind_ops.hourly_wind(tables.wind(spark, data_dir))
     report = wind_ops.correlation(quality, hourly, nulls="zero")
