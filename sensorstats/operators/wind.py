@@ -51,12 +51,16 @@ def _moments(v: Column, prefix: str) -> list[Column]:
     ]
 
 
-def pair_sums(quality: DataFrame, hourly: DataFrame, nulls: str = "zero") -> DataFrame:
+def pair_sums(quality: DataFrame, hourly: DataFrame, nulls: str = "zero", max_lag_hours: int | None = None) -> DataFrame:
     """Per item: pairs and the sums needed for Pearson r and least squares over (wind speed, value).
 
     ``nulls="zero"`` counts a NULL speed or value as 0 (every joined row is a
     pair); ``nulls="drop"`` keeps only pairs with both present.  Also returns
     whether x or y is constant over the pairs, detected exactly from min and max.
+
+    With ``max_lag_hours``, readings are paired with the wind of 0 to that many
+    hours earlier, and the sums are grouped by ``lag_hours`` as well.  Only the
+    per-timestamp wind table (one row per timestamp) is repeated per lag.
     """
     if nulls not in NULL_MODES:
         raise ValueError(f"nulls must be one of {NULL_MODES}, got {nulls!r}")
@@ -67,6 +71,11 @@ def pair_sums(quality: DataFrame, hourly: DataFrame, nulls: str = "zero") -> Dat
         return F.coalesce(c, F.lit(0.0)) if fill else c
 
     wind_t = hourly.groupBy(TIME).agg(*_moments(prep(F.col(WIND_SPEED)), "x_"))
+    keys = ["item"]
+    if max_lag_hours is not None:
+        lag = F.explode(F.sequence(F.lit(0), F.lit(int(max_lag_hours)))).alias("lag_hours")
+        wind_t = wind_t.select("*", lag).withColumn(TIME, F.timestamp_add("HOUR", F.col("lag_hours"), F.col(TIME)))
+        keys.append("lag_hours")
     per_item = []
     for label, column in ITEMS:
         per_item += _moments(prep(F.col(column)), f"{column}__y_")
@@ -87,7 +96,7 @@ def pair_sums(quality: DataFrame, hourly: DataFrame, nulls: str = "zero") -> Dat
     )
     both = long_t.join(wind_t, TIME).filter((F.col("y_n") > 0) & (F.col("x_n") > 0))
     nr, nw = F.col("y_n").cast("double"), F.col("x_n").cast("double")
-    return both.groupBy("item").agg(
+    return both.groupBy(*keys).agg(
         F.sum(F.col("y_n") * F.col("x_n")).alias("pairs"),
         F.sum(nr * F.col("x_s")).alias("sx"),
         F.sum(nw * F.col("y_s")).alias("sy"),
@@ -103,16 +112,25 @@ def _defined(sums: DataFrame) -> Column:
     return F.col("pairs") >= F.lit(2)
 
 
-def correlation(quality: DataFrame, hourly: DataFrame, nulls: str = "zero") -> DataFrame:
-    """Pearson r between mean wind speed and each item; NULL when undefined."""
-    s = pair_sums(quality, hourly, nulls)
+def _pearson(s: DataFrame) -> Column:
     n = F.col("pairs").cast("double")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
     vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
     ok = _defined(s) & ~F.col("x_constant") & ~F.col("y_constant")
-    r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
-    return _all_items(s.select("item", F.col("pairs").cast("bigint").alias("pairs"), r.alias("correlation")))
+    return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
+
+
+def lagged_correlation(quality: DataFrame, hourly: DataFrame, max_lag_hours: int = 6) -> DataFrame:
+    """Pearson r of each item with the mean wind speed 0 to ``max_lag_hours`` hours earlier (both present)."""
+    s = pair_sums(quality, hourly, "drop", max_lag_hours)
+    return s.select("item", F.col("lag_hours").cast("int"), F.col("pairs").cast("bigint"), _pearson(s).alias("correlation"))
+
+
+def correlation(quality: DataFrame, hourly: DataFrame, nulls: str = "zero") -> DataFrame:
+    """Pearson r between mean wind speed and each item; NULL when undefined."""
+    s = pair_sums(quality, hourly, nulls)
+    return _all_items(s.select("item", F.col("pairs").cast("bigint").alias("pairs"), _pearson(s).alias("correlation")))
 
 
 def regression(quality: DataFrame, hourly: DataFrame) -> DataFrame:
