@@ -69,7 +69,7 @@ def skip_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.skip_header(tables.raw_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the ingest jobs.
+# SQL (DuckDB) of the expected rows for the ingest jobs.
 SKIP_HEADER_SQL = "SELECT file_name, line_no, line FROM raw_lines WHERE line_no <> 1"
 _DATA = (
     "data AS (SELECT file_name, line_no, line, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text "

@@ -71,7 +71,7 @@ def _long_cte(source: str, name: str, with_level: bool = True) -> str:
     return f"{name} AS (" + " UNION ALL ".join(parts) + ")"
 
 
-# DuckDB views the reference SQL reads: readings, item_info, wind, raw_lines.
+# DuckDB views the expected-rows SQL reads: readings, item_info, wind, raw_lines.
 QUALITY_SQL_CTES = _quality_ctes()
 QUALITY_LONG_SQL_CTE = _long_cte("quality", "long")
 CLASSIFIED_LONG_SQL_CTE = _long_cte("classified", "long_raw")

@@ -135,7 +135,7 @@ def normalize_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.select("address", comma_free(F.col("address")).alias("normalized"))
 
 
-# Reference SQL (DuckDB) stating what each job returns, over views of the same tables.
+# SQL (DuckDB) of the rows each job returns, over views of the same tables.
 _Q = "WITH " + inputs.QUALITY_SQL_CTES
 _QL = _Q + ",\n" + inputs.QUALITY_LONG_SQL_CTE
 _VALID = "long WHERE value IS NOT NULL AND level IS NOT NULL"

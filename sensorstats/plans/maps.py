@@ -37,7 +37,7 @@ def station_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ops.with_points(ops.graded_level(located, bands))
 
 
-# Reference SQL (DuckDB): band, position and blended colour per station position and item.
+# SQL (DuckDB) of the expected rows: band, position and blended colour per station position and item.
 def _graded_sql() -> str:
     from sensorstats.columns import LEVEL_COLORS
 

@@ -74,7 +74,7 @@ def station_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) ->
     return profile_clusters(inputs.quality(spark, data_dir), k=k, column="pm10")
 
 
-# Reference SQL (DuckDB) for the monitoring jobs.
+# SQL (DuckDB) of the expected rows for the monitoring jobs.
 _Q = "WITH " + inputs.QUALITY_SQL_CTES + ",\n"
 _QL = _Q + inputs.QUALITY_LONG_SQL_CTE + ",\n"
 _HOURS = (

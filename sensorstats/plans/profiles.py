@@ -139,7 +139,7 @@ def station_means_export(spark: SparkSession, data_dir: str, out_dir: str | None
     return _export(spark, station_mean(spark, data_dir), f"station bigint, {_AVG_SCHEMA}", "station-means", out_dir)
 
 
-# Reference SQL (DuckDB) for the profile jobs.
+# SQL (DuckDB) of the expected rows for the profile jobs.
 _Q = "WITH " + inputs.QUALITY_SQL_CTES + "\n"
 
 
