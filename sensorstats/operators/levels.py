@@ -1,22 +1,25 @@
 """Level counts and shares: what fraction of its readings each station spends at each level.
 
-Plan shape at scale: one scan of the quality rows, a long form, a partial
-(map-side) count per (item, station, position, level), one shuffle of those
-partial counts, then a window over the *aggregated* counts for the station
-totals.  The window never sees raw readings; its groups hold at most
-levels x positions rows, however large one station is.
+Plan shape at scale: one scan of the quality rows and one wide aggregate per
+group (station position, year, ...) holding a conditional count for each item
+and level, partially aggregated map-side; only then are the 24 counters
+reshaped into (item, level, count) rows, so no reading is ever copied per
+item.  Station totals are a window over the *aggregated* counts, whose groups
+hold at most levels x positions rows however large one station is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorstats.columns import ITEM_ORDER, LATITUDE, LONGITUDE, STATION, TIME
+from sensorstats.columns import ITEM_ORDER, ITEMS, LATITUDE, LEVEL_SUFFIX, LONGITUDE, STATION, TIME
 from sensorstats.functions.calendar import calendar_year
 from sensorstats.functions.levels import MASKED_LEVEL
 from sensorstats.functions.maps import level_color
-from sensorstats.operators.long_form import melt_items, valid_readings
+from sensorstats.operators.long_form import melt_items
+
+VALID_LEVELS = (0, 1, 2, 3)
 
 POSITION_KEYS = (STATION, LATITUDE, LONGITUDE)
 
@@ -31,22 +34,43 @@ def extreme_readings(classified: DataFrame) -> DataFrame:
     )
 
 
+def level_count_rows(quality: DataFrame, keys: list[str | Column], name: str = "count") -> DataFrame:
+    """Valid readings per group, item and level, for levels with at least one reading.
+
+    A valid reading has a masked value and a level (so levels 0-3).  One wide
+    aggregate keeps a conditional counter per item and level; the counters are
+    then turned into (item, level, count) rows and empty levels dropped.
+    """
+    aggs, entries = [], []
+    for label, column in ITEMS:
+        value, level = F.col(column), F.col(column + LEVEL_SUFFIX)
+        for lvl in VALID_LEVELS:
+            counter = f"_{column}_{lvl}"
+            aggs.append(F.count_if(value.isNotNull() & (level == F.lit(lvl))).alias(counter))
+            entries.append(
+                F.struct(F.lit(label).alias("item"), F.lit(lvl).alias("level"), F.col(counter).alias(name))
+            )
+    wide = quality.groupBy(*keys).agg(*aggs)
+    key_names = wide.columns[: len(keys)]
+    return wide.select(*key_names, F.inline(F.array(*entries))).filter(F.col(name) > F.lit(0))
+
+
 def level_counts(quality: DataFrame) -> DataFrame:
     """Valid readings per item, station, position and level; a NULL station is its own group."""
-    return (
-        valid_readings(quality, list(POSITION_KEYS))
-        .groupBy("item", *POSITION_KEYS, "level")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    counts = level_count_rows(quality, list(POSITION_KEYS))
+    return counts.select("item", *POSITION_KEYS, "level", "count")
 
 
 def station_counts(quality: DataFrame) -> DataFrame:
     """Valid readings per item and station over all its positions: the share denominator."""
-    return (
-        valid_readings(quality, [STATION])
-        .groupBy("item", STATION)
-        .agg(F.count(F.lit(1)).alias("total_count"))
-    )
+    aggs, entries = [], []
+    for label, column in ITEMS:
+        valid = F.col(column).isNotNull() & F.col(column + LEVEL_SUFFIX).isin(*VALID_LEVELS)
+        aggs.append(F.count_if(valid).alias(f"_{column}"))
+        entries.append(F.struct(F.lit(label).alias("item"), F.col(f"_{column}").alias("total_count")))
+    wide = quality.groupBy(STATION).agg(*aggs)
+    long = wide.select(STATION, F.inline(F.array(*entries)))
+    return long.filter(F.col("total_count") > F.lit(0)).select("item", STATION, "total_count")
 
 
 def level_counts_with_totals(quality: DataFrame) -> DataFrame:
@@ -56,11 +80,8 @@ def level_counts_with_totals(quality: DataFrame) -> DataFrame:
     counts, which gives the same rows as joining the counts with per-station
     totals but aggregates the readings only once.
     """
-    counts = (
-        valid_readings(quality.filter(F.col(STATION).isNotNull()), list(POSITION_KEYS))
-        .groupBy("item", *POSITION_KEYS, "level")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    counts = level_count_rows(quality.filter(F.col(STATION).isNotNull()), list(POSITION_KEYS))
+    counts = counts.select("item", *POSITION_KEYS, "level", "count")
     return counts.withColumn("total_count", F.sum("count").over(Window.partitionBy("item", STATION)))
 
 
@@ -104,13 +125,9 @@ def station_level_distribution(shares: DataFrame) -> DataFrame:
 
 def yearly_level_share(quality: DataFrame) -> DataFrame:
     """Level shares per item, calendar year and station (positions merged)."""
-    counts = (
-        valid_readings(
-            quality.filter(F.col(STATION).isNotNull()), [calendar_year(F.col(TIME)).alias("year"), STATION]
-        )
-        .groupBy("item", "year", STATION, "level")
-        .agg(F.count(F.lit(1)).alias("readings"))
-    )
+    keys = [calendar_year(F.col(TIME)).alias("year"), STATION]
+    counts = level_count_rows(quality.filter(F.col(STATION).isNotNull()), keys, name="readings")
+    counts = counts.select("item", "year", STATION, "level", "readings")
     total = F.sum("readings").over(Window.partitionBy("item", "year", STATION))
     return counts.withColumn("percentage", F.col("readings").cast("double") / total.cast("double"))
 

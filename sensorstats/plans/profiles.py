@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorstats.columns import ITEMS, QUALITY_COLUMNS, SENTINEL_COLUMNS, STATION, TIME, WIND_NUMERIC_COLUMNS
+from sensorstats.columns import ITEMS, QUALITY_COLUMNS, SENTINEL_COLUMNS, TIME, WIND_NUMERIC_COLUMNS
 from sensorstats.functions import calendar as cal
 from sensorstats.operators import profiles as ops
 from sensorstats.operators.reshape import first_rows, year_over_year
