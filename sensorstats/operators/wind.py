@@ -155,14 +155,19 @@ def _all_items(per_item: DataFrame) -> DataFrame:
 
 
 def _joined_values(quality: DataFrame, hourly: DataFrame, wind_keys: dict[str, Column]) -> DataFrame:
-    """Long (item, value) rows of the join with the requested wind-side keys, both sides non-NULL."""
-    values = melt_items(quality.select(TIME, *[c for _, c in ITEMS]), [TIME], with_level=False).filter(
-        F.col("value").isNotNull()
-    )
+    """Long (item, value) rows of the join with the requested wind-side keys, both sides non-NULL.
+
+    The join runs on wide rows (one per reading), and the six items are turned
+    into rows only afterwards, inside the stage that partially aggregates
+    them, so the shuffle moves each reading once rather than once per item.
+    """
     wind_side = hourly.select(TIME, *[e.alias(k) for k, e in wind_keys.items()])
     for key in wind_keys:
         wind_side = wind_side.filter(F.col(key).isNotNull())
-    return values.join(wind_side, TIME)
+    readings = quality.select(TIME, *[c for _, c in ITEMS])
+    joined = readings.join(wind_side, TIME)
+    long = melt_items(joined, list(wind_keys), with_level=False)
+    return long.filter(F.col("value").isNotNull())
 
 
 def scatter_points(quality: DataFrame, hourly: DataFrame) -> DataFrame:
