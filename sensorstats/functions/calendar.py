@@ -13,6 +13,7 @@ _EPOCH = "1970-01-01 00:00:00"
 
 
 def calendar_year(ts: Column) -> Column:
+    """Calendar year of a reading time."""
     return F.year(ts).cast("int")
 
 
@@ -27,10 +28,12 @@ def iso_year(ts: Column) -> Column:
 
 
 def day_of_year(ts: Column) -> Column:
+    """Day of the year, 1-366."""
     return F.dayofyear(ts).cast("int")
 
 
 def hour_of_day(ts: Column) -> Column:
+    """Hour of the day, 0-23; sub-hourly reports fall in their hour."""
     return F.hour(ts).cast("int")
 
 
@@ -50,6 +53,7 @@ def hour_from_index(index: Column) -> Column:
 
 
 def calendar_date(ts: Column) -> Column:
+    """Calendar date of a reading time."""
     return F.to_date(ts)
 
 

@@ -59,11 +59,13 @@ def hourly(quality: DataFrame, stats: Sequence[str] = ("avg", "stddev")) -> Data
 
 
 def station_hourly(quality: DataFrame, stats: Sequence[str] = ("avg", "stddev")) -> DataFrame:
+    """Daily cycle per station: by calendar year, hour of day and station."""
     keys = {"year": cal.calendar_year(_ts()), "hour": cal.hour_of_day(_ts()), STATION: F.col(STATION)}
     return item_stats(quality, keys, stats)
 
 
 def station_weekly(quality: DataFrame, stats: Sequence[str] = ("avg", "stddev")) -> DataFrame:
+    """Per station and week: by calendar year, ISO week and station."""
     keys = {"year": cal.calendar_year(_ts()), "week": cal.iso_week(_ts()), STATION: F.col(STATION)}
     return item_stats(quality, keys, stats)
 

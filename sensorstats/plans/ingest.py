@@ -22,6 +22,7 @@ def write_outcomes(classified: DataFrame, path: str) -> None:
 
 
 def read_outcome(spark: SparkSession, path: str, outcome: str, columns) -> DataFrame:
+    """One side (parsed or rejected) of an ingested line table, read by partition."""
     return spark.read.parquet(path).filter(F.col("outcome") == F.lit(outcome)).select(*columns)
 
 
@@ -52,20 +53,24 @@ def measurement_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wind_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed wind rows from landed wind lines, location dropped, every period code kept."""
     path = ingest_wind_lines(spark, data_dir)
     return read_outcome(spark, path, "parsed", lines.WIND_LINE_COLUMNS)
 
 
 def wind_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined wind lines with their original text and a reason."""
     path = ingest_wind_lines(spark, data_dir)
     return read_outcome(spark, path, "rejected", lines.REJECT_COLUMNS)
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct date text of landed measurement lines, how it parses and how many lines carry it."""
     return lines.date_text_parses(tables.raw_lines(spark, data_dir))
 
 
 def skip_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line except line 1 of each file."""
     return lines.skip_header(tables.raw_lines(spark, data_dir))
 
 

@@ -15,6 +15,7 @@ from sensorstats.sources.bands import Bands, load_bands
 
 
 def bands(spark: SparkSession, data_dir: str) -> Bands:
+    """Validated bounds of the six items from the band table in ``data_dir``."""
     return load_bands(tables.item_info(spark, data_dir))
 
 

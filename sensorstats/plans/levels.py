@@ -36,6 +36,7 @@ def write_quality_table(quality: DataFrame, path: str) -> None:
 
 
 def read_quality_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written quality table back with its 17 columns."""
     return spark.read.parquet(path).select(*QUALITY_COLUMNS)
 
 
@@ -50,6 +51,7 @@ def quality_table_build(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def classify_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with -1 as NULL and a level per item, values not masked."""
     return inputs.classified(spark, data_dir)
 
 
@@ -59,18 +61,22 @@ def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings at level 4 (at or beyond the very-bad bound, or NaN) per item, with the unmasked value."""
     return ops.extreme_readings(inputs.classified(spark, data_dir))
 
 
 def level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings per item, station, position and level."""
     return ops.level_counts(inputs.quality(spark, data_dir))
 
 
 def station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings per item and station over all positions: the share denominator."""
     return ops.station_counts(inputs.quality(spark, data_dir))
 
 
 def level_counts_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level counts per station position next to the station's total, the two parts of a share."""
     return ops.level_counts_with_totals(inputs.quality(spark, data_dir))
 
 
@@ -94,18 +100,22 @@ def level_share_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def level_share_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level shares with the start and end of each level's pie wedge within its station."""
     return ops.level_share_cumulative(level_share(spark, data_dir))
 
 
 def level_pie_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pie wedges per station with the colour of their level, for the pie-marker map."""
     return ops.level_pie_layers(level_share_cumulative(spark, data_dir))
 
 
 def station_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ordered (level, share) list per item and station position, ready to draw as a pie."""
     return ops.station_level_distribution(level_share(spark, data_dir))
 
 
 def yearly_level_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level shares per item, calendar year and station, to compare years."""
     return ops.yearly_level_share(inputs.quality(spark, data_dir))
 
 
@@ -122,10 +132,12 @@ def filter_year(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFra
 
 
 def threshold_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated band table with item names as the reading columns use them; fails on a bad table."""
     return threshold_table(tables.item_info(spark, data_dir))
 
 
 def normalize_item_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each band-table item name next to its reading-column form ('PM2.5' becomes 'PM2_5')."""
     return item_names(tables.item_info(spark, data_dir))
 
 

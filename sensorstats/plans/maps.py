@@ -18,10 +18,12 @@ LOCATED_MEANS_SCHEMA = "station bigint, latitude double, longitude double, " + "
 
 
 def station_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One EPSG:4326 point per station position, with its WKT and the period it was used."""
     return ops.station_points(tables.readings(spark, data_dir))
 
 
 def graded_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station position's mean of each item placed in its band, with the blended map colour."""
     return ops.graded_level(station_mean_located(spark, data_dir), inputs.bands(spark, data_dir))
 
 

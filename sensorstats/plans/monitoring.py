@@ -13,30 +13,37 @@ from sensorstats.sources import tables
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(station, time) reported more than once, with the number of rows and of distinct versions."""
     return ops.duplicate_readings(tables.readings(spark, data_dir))
 
 
 def station_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions of stations reported at more than one position, with when each was used."""
     return ops.station_location_changes(tables.readings(spark, data_dir))
 
 
 def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's clock hours in which each station reported."""
     return ops.reading_coverage(tables.readings(spark, data_dir))
 
 
 def data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's outages: runs of 24 or more clock hours without a report."""
     return ops.data_gaps(tables.readings(spark, data_dir))
 
 
 def value_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, counts of sentinels, NULLs, NaNs, other negatives, extremes and values on a bound."""
     return ops.value_quality_report(tables.readings(spark, data_dir), inputs.bands(spark, data_dir))
 
 
 def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive clock hours at level 2 or worse per station and item."""
     return ops.exceedance_episodes(inputs.quality(spark, data_dir))
 
 
 def rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 24-hour particulate means per station at each hour with a report."""
     return ops.rolling_mean_24h(inputs.quality(spark, data_dir))
 
 
@@ -46,26 +53,32 @@ def rolling_24h_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_worst_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worst valid level per station, day and item, and how many clock hours reached it."""
     return ops.daily_worst_level(inputs.quality(spark, data_dir))
 
 
 def top_polluted_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar year, the five stations with the highest mean PM2.5."""
     return ops.top_stations(inputs.quality(spark, data_dir), n=5, column="pm2_5")
 
 
 def anomaly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PM10 readings more than three deviations from their station's mean at that hour of day."""
     return ops.anomalies(inputs.quality(spark, data_dir), column="pm10", threshold=3.0)
 
 
 def approx_station_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of each item per station, exact counts."""
     return approx.station_percentiles(inputs.quality(spark, data_dir))
 
 
 def approx_weekly_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate weekly median of each item over all stations, exact counts."""
     return approx.weekly_median(inputs.quality(spark, data_dir))
 
 
 def approx_daily_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day and an HLL estimate of the distinct stations reporting that day."""
     return approx.daily_active_stations(tables.readings(spark, data_dir))
 
 

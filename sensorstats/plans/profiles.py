@@ -24,6 +24,7 @@ def weekly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample deviations by calendar year and ISO week."""
     return ops.weekly(inputs.quality(spark, data_dir), ("stddev",))
 
 
@@ -33,42 +34,52 @@ def weekly_mean_iso_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means by calendar year and day of year."""
     return ops.daily(inputs.quality(spark, data_dir))
 
 
 def daily_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample deviations by calendar year and day of year."""
     return ops.daily(inputs.quality(spark, data_dir), ("stddev",))
 
 
 def hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cycle: means and sample deviations by calendar year and hour of day."""
     return ops.hourly(inputs.quality(spark, data_dir))
 
 
 def station_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cycle per station: means and deviations by year, hour of day and station."""
     return ops.station_hourly(inputs.quality(spark, data_dir))
 
 
 def station_weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means and deviations per station, calendar year and ISO week."""
     return ops.station_weekly(inputs.quality(spark, data_dir))
 
 
 def station_timestamp_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means and deviations per exact timestamp and station; shows repeated and revised reports."""
     return ops.station_timestamp(inputs.quality(spark, data_dir))
 
 
 def station_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time means per station, positions together."""
     return ops.station_all_time(inputs.quality(spark, data_dir))
 
 
 def station_mean_located(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time means per station position: the table the colour-dot map reads."""
     return ops.station_all_time(inputs.quality(spark, data_dir), located=True)
 
 
 def station_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, means and maxima per station and calendar date."""
     return ops.station_daily(inputs.quality(spark, data_dir))
 
 
 def describe_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed count, mean, deviation, min and max of each item in the quality table."""
     return ops.describe(inputs.quality(spark, data_dir), _ITEM_COLUMNS)
 
 
@@ -78,6 +89,7 @@ def describe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed count, mean, deviation, min and max of the wind table's numeric columns."""
     return ops.describe(tables.wind(spark, data_dir), list(WIND_NUMERIC_COLUMNS))
 
 
@@ -103,14 +115,17 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def year_over_year_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly means as one series per item and year along the ISO-week axis."""
     return year_over_year(weekly_mean(spark, data_dir), "week")
 
 
 def year_over_year_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily means as one series per item and year along the day-of-year axis."""
     return year_over_year(daily_mean(spark, data_dir), "day")
 
 
 def year_over_year_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily-cycle means as one series per item and year along the hour axis."""
     return year_over_year(hourly_stats(spark, data_dir), "hour")
 
 
@@ -127,15 +142,18 @@ def weekly_profile_export(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def daily_profile_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily means written as one headerless CSV (year, day, six means) for the line charts."""
     return _export(spark, daily_mean(spark, data_dir), f"year int, day int, {_AVG_SCHEMA}", "daily-means", out_dir)
 
 
 def hourly_profile_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily-cycle means written as one headerless CSV (year, hour, six means)."""
     means = hourly_stats(spark, data_dir).select("year", "hour", *[f"avg_{c}" for c in _ITEM_COLUMNS])
     return _export(spark, means, f"year int, hour int, {_AVG_SCHEMA}", "hourly-means", out_dir)
 
 
 def station_means_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All-time station means written as one headerless CSV (station, six means)."""
     return _export(spark, station_mean(spark, data_dir), f"station bigint, {_AVG_SCHEMA}", "station-means", out_dir)
 
 

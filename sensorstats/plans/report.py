@@ -25,6 +25,7 @@ from sensorstats.sources.csv_files import write_single_csv_per_value
 
 
 def full_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole batch report and return one row per item with its wind correlation and output paths."""
     root = out_dir or fresh_output_dir(spark, "report")
     quality_path = f"{root}/quality"
     shares_path = f"{root}/level_share"

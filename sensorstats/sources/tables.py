@@ -12,6 +12,7 @@ from sensorstats.session import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` stored as ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
