@@ -27,6 +27,11 @@ def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reading_coverage(tables.readings(spark, data_dir))
 
 
+def station_day_coverage_alerts(spark: SparkSession, data_dir: str, min_share: float = 0.75) -> DataFrame:
+    """Station days with fewer than 18 of 24 clock hours reported: too incomplete for a valid daily mean."""
+    return ops.daily_coverage_alerts(tables.readings(spark, data_dir), min_share)
+
+
 def data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's outages: runs of 24 or more clock hours without a report."""
     return ops.data_gaps(tables.readings(spark, data_dir))
@@ -87,6 +92,11 @@ def station_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) ->
     return profile_clusters(inputs.quality(spark, data_dir), k=k, column="pm10")
 
 
+def station_year_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Station-year PM10 daily cycles clustered together, to track stations whose cycle changes."""
+    return profile_clusters(inputs.quality(spark, data_dir), k=k, column="pm10", by_year=True)
+
+
 # SQL (DuckDB) of the expected rows for the monitoring jobs.
 _Q = "WITH " + inputs.QUALITY_SQL_CTES + ",\n"
 _QL = _Q + inputs.QUALITY_LONG_SQL_CTE + ",\n"
@@ -202,3 +212,8 @@ ROLLING_24H_LEVEL_SQL = (
     "SELECT *, CAST(" + _level_sql("avg24_pm10", "PM10") + " AS INTEGER) AS level24_pm10, "
     "CAST(" + _level_sql("avg24_pm2_5", "PM2_5") + " AS INTEGER) AS level24_pm2_5 FROM means"
 )
+STATION_DAY_COVERAGE_ALERTS_SQL = (
+    "WITH " + _HOURS + ",\n"
+    "daily AS (SELECT station, CAST(hour AS DATE) AS day, count(*) AS hours_reported FROM hours GROUP BY ALL)\n"
+    "SELECT station, day, hours_reported, hours_reported / 24.0 AS coverage FROM daily WHERE hours_reported / 24.0 < 0.75"
+)

@@ -41,3 +41,19 @@ def test_graded_colours(spark):
     assert close(rgb[15.0], (0, 0.4, 0.5)) and close(rgb[55.0], (0.5, 0.8, 0)) and close(rgb[300.0], (1, 0, 0))
     assert close(rgb[115.0], (1, 0.4, 0)) and rgb[600.0] == (None, None, None) and rgb[None] == (None, None, None)
     assert close(rgb[-30.0], (0, -0.8, 2.0))
+
+
+def test_yearly_clusters_follow_a_changing_station(spark):
+    rows = []
+    for station in range(101, 107):
+        for year in (2017, 2018):
+            morning = station < 104 if not (station == 101 and year == 2018) else False
+            for day in range(1, 3):
+                for hour in range(24):
+                    peak = (7 <= hour <= 9) if morning else (18 <= hour <= 20)
+                    rows.append(reading(f"{year}-03-{day:02d} {hour:02d}:00", station, pm10=90.0 if peak else 20.0))
+    quality = quality_rows(readings_df(spark, rows), load_bands(item_info_df(spark)))
+    out = {(r["station"], r["year"]): r["cluster"] for r in profile_clusters(quality, k=2, by_year=True).collect()}
+    assert len(out) == 12
+    assert out[(101, 2017)] == out[(102, 2017)] and out[(101, 2018)] == out[(105, 2018)]
+    assert out[(101, 2017)] != out[(101, 2018)]
