@@ -19,9 +19,12 @@ def bands(spark: SparkSession, data_dir: str) -> Bands:
     return load_bands(tables.item_info(spark, data_dir))
 
 
-def quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality rows: -1 as NULL, levels per item, level-4 values masked."""
-    return quality_rows(tables.readings(spark, data_dir), bands(spark, data_dir))
+def quality(spark: SparkSession, data_dir: str, validated: Bands | None = None) -> DataFrame:
+    """Quality rows: -1 as NULL, levels per item, level-4 values masked.
+
+    Pass ``validated`` bounds when the caller already loaded them, to skip a second validation.
+    """
+    return quality_rows(tables.readings(spark, data_dir), validated or bands(spark, data_dir))
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:

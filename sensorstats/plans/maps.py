@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorstats.columns import ITEMS
 from sensorstats.operators import maps as ops
 from sensorstats.plans import inputs
-from sensorstats.plans.profiles import STATION_MEAN_LOCATED_SQL, station_mean_located
+from sensorstats.operators.profiles import station_all_time
+from sensorstats.plans.profiles import STATION_MEAN_LOCATED_SQL
 from sensorstats.session import fresh_output_dir
 from sensorstats.sources import tables
 from sensorstats.sources.csv_files import read_result_csv, write_single_csv
@@ -22,9 +23,14 @@ def station_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.station_points(tables.readings(spark, data_dir))
 
 
+def _located_means(spark: SparkSession, data_dir: str, bands) -> DataFrame:
+    return station_all_time(inputs.quality(spark, data_dir, bands), located=True)
+
+
 def graded_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station position's mean of each item placed in its band, with the blended map colour."""
-    return ops.graded_level(station_mean_located(spark, data_dir), inputs.bands(spark, data_dir))
+    bands = inputs.bands(spark, data_dir)
+    return ops.graded_level(_located_means(spark, data_dir, bands), bands)
 
 
 def station_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +40,7 @@ def station_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     bands = inputs.bands(spark, data_dir)
     path = out_dir or fresh_output_dir(spark, "station-means-located")
-    write_single_csv(station_mean_located(spark, data_dir), path)
+    write_single_csv(_located_means(spark, data_dir, bands), path)
     located = read_result_csv(spark, path, LOCATED_MEANS_SCHEMA)
     return ops.with_points(ops.graded_level(located, bands))
 

@@ -54,7 +54,8 @@ def rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_24h_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 24-hour particulate means per station and hour, with the level each mean reaches."""
-    return ops.rolling_24h_levels(inputs.quality(spark, data_dir), inputs.bands(spark, data_dir))
+    bands = inputs.bands(spark, data_dir)
+    return ops.rolling_24h_levels(inputs.quality(spark, data_dir, bands), bands)
 
 
 def daily_worst_level(spark: SparkSession, data_dir: str) -> DataFrame:
