@@ -26,3 +26,12 @@ def test_year_filter_and_columns_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(measured_at), GreaterThanOrEqual(measured_at" in plan
     weekly = _plan(profiles.weekly_mean(spark, f"{data_root}/sf0.001"))
     assert "address" not in weekly.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_no_job_evaluates_python(spark, data_root):
+    from tests.test_against_sql import CASES
+
+    data_dir = f"{data_root}/sf0.001"
+    for name, (job, _) in sorted(CASES.items()):
+        plan = _plan(job(spark, data_dir))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan, name
