@@ -39,6 +39,8 @@ def parse_local_time(text: Column) -> Column:
     """
     shaped = text.rlike(DATE_PATTERN)
     seconds = F.when(F.length(text) == F.lit(19), F.substring(text, 18, 2)).otherwise(F.lit("0"))
+    # make_timestamp reads second 60 as the next minute; a real clock time stops at 59.
+    real_second = seconds.cast("int") < F.lit(60)
     ts = F.try_make_timestamp_ntz(
         F.substring(text, 1, 4).cast("int"),
         F.substring(text, 6, 2).cast("int"),
@@ -47,7 +49,7 @@ def parse_local_time(text: Column) -> Column:
         F.substring(text, 15, 2).cast("int"),
         seconds.cast("decimal(8,6)"),
     )
-    return F.when(shaped, ts)
+    return F.when(shaped & real_second, ts)
 
 
 def parse_integer(text: Column, type_name: str = "bigint") -> Column:

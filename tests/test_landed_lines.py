@@ -67,3 +67,15 @@ def test_wind_lines(spark):
 def test_skip_header_drops_only_line_one(spark):
     raw = _raw(spark, [(M, 1, HEADER), (M, 2, HEADER), (W, 1, "x"), (W, 3, "y")])
     assert sorted(r["line_no"] for r in lines.skip_header(raw).collect()) == [2, 3]
+
+
+def test_timestamps_must_be_real_clock_times(spark):
+    from pyspark.sql import functions as F
+
+    from sensorstats.functions.text import parse_local_time
+
+    texts = ["2018-01-01 10:00:60", "2018-01-01 24:00", "2018-01-01 10:60", "2019-02-29 00:00", "2020-02-29 23:59:59"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_local_time(F.col("t"))).collect()]
+    assert got[:4] == [None, None, None, None]
+    assert got[4] == dt.datetime(2020, 2, 29, 23, 59, 59)
