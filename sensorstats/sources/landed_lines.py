@@ -69,6 +69,7 @@ def split_quoted(text: Column) -> Column:
 
     Splitting on the quote character leaves the quoted spans at odd positions,
     so only those have their commas replaced before the pieces are rejoined.
+    A doubled quote inside a quoted field is dropped rather than kept as one quote.
     """
     pieces = F.split(text, '"', -1)
     unquoted = F.transform(

@@ -79,3 +79,29 @@ def test_timestamps_must_be_real_clock_times(spark):
     got = [r[0] for r in df.select(parse_local_time(F.col("t"))).collect()]
     assert got[:4] == [None, None, None, None]
     assert got[4] == dt.datetime(2020, 2, 29, 23, 59, 59)
+
+
+def test_quoted_split_matches_python_csv(spark):
+    import csv
+    import io
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(17)
+    alphabet = "ab ,;-xyz0123456789é한"
+    lines, expected = [], []
+    for _ in range(400):
+        fields = []
+        for _ in range(rng.randint(1, 12)):
+            text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+            fields.append(text)
+        out = io.StringIO()
+        csv.writer(out, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+        lines.append(out.getvalue())
+        expected.append([f.replace(",", ";") for f in next(csv.reader([out.getvalue()]))])
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
+    got = {r["i"]: r["f"] for r in df.select("i", lines.split_quoted(F.col("t")).alias("f")).collect()}
+    for i, want in enumerate(expected):
+        # csv gives no field for an empty line; the splitter gives one empty field.
+        assert got[i] == (want or [""]), lines[i]
