@@ -90,7 +90,7 @@ def test_quoted_split_matches_python_csv(spark):
 
     rng = random.Random(17)
     alphabet = "ab ,;-xyz0123456789é한"
-    lines, expected = [], []
+    texts, expected = [], []
     for _ in range(400):
         fields = []
         for _ in range(rng.randint(1, 12)):
@@ -98,10 +98,10 @@ def test_quoted_split_matches_python_csv(spark):
             fields.append(text)
         out = io.StringIO()
         csv.writer(out, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
-        lines.append(out.getvalue())
+        texts.append(out.getvalue())
         expected.append([f.replace(",", ";") for f in next(csv.reader([out.getvalue()]))])
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"]: r["f"] for r in df.select("i", lines.split_quoted(F.col("t")).alias("f")).collect()}
     for i, want in enumerate(expected):
         # csv gives no field for an empty line; the splitter gives one empty field.
-        assert got[i] == (want or [""]), lines[i]
+        assert got[i] == (want or [""]), texts[i]
