@@ -103,3 +103,14 @@ def test_shares_of_a_moved_station_sum_to_one_over_positions(spark):
     wedges = ops.level_share_cumulative(ops.level_share(q)).filter(F.col("item") == "PM10").orderBy("level", "latitude")
     ends = [r["end"] for r in wedges.collect()]
     assert math.isclose(ends[-1], 1.0) and ends == sorted(ends)
+
+
+def test_valid_readings_are_levels_zero_to_three(spark):
+    from sensorstats.operators.long_form import valid_readings
+
+    bands = load_bands(item_info_df(spark))
+    rows = [reading("2018-01-01 00:00", 101, pm10=v, so2=None) for v in (10.0, 700.0, None, -1.0, 90.0)]
+    valid = valid_readings(quality_rows(readings_df(spark, rows), bands), ["station"])
+    pm10 = sorted((r["value"], r["level"]) for r in valid.filter(F.col("item") == "PM10").collect())
+    assert pm10 == [(10.0, 0), (90.0, 2)]
+    assert valid.filter(F.col("item") == "SO2").count() == 0
