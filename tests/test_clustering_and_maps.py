@@ -57,3 +57,23 @@ def test_yearly_clusters_follow_a_changing_station(spark):
     assert len(out) == 12
     assert out[(101, 2017)] == out[(102, 2017)] and out[(101, 2018)] == out[(105, 2018)]
     assert out[(101, 2017)] != out[(101, 2018)]
+
+
+def test_clusters_are_a_kmeans_fixed_point(spark, data_root):
+    from sensorstats.plans import monitoring
+
+    rows = monitoring.station_profile_clusters(spark, f"{data_root}/sf0.01").collect()
+    features = [f"h{h:02d}" for h in range(24)]
+    members = {}
+    for r in rows:
+        members.setdefault(r["cluster"], []).append([r[f] for f in features])
+    centres = {c: [sum(col) / len(vs) for col in zip(*vs)] for c, vs in members.items()}
+
+    def dist(a, b):
+        return math.sqrt(sum((x - y) ** 2 for x, y in zip(a, b)))
+
+    for r in rows:
+        profile = [r[f] for f in features]
+        own = dist(profile, centres[r["cluster"]])
+        assert math.isclose(own, r["distance"], rel_tol=1e-6, abs_tol=1e-9)
+        assert all(own <= dist(profile, c) + 1e-9 for c in centres.values())
