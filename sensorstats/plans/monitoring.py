@@ -58,6 +58,12 @@ def rolling_24h_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rolling_24h_levels(inputs.quality(spark, data_dir, bands), bands)
 
 
+def monthly_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, item and month, the days whose daily mean is at level 2 (bad) or worse."""
+    bands = inputs.bands(spark, data_dir)
+    return ops.monthly_exceedance_days(inputs.quality(spark, data_dir, bands), bands)
+
+
 def daily_worst_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worst valid level per station, day and item, and how many clock hours reached it."""
     return ops.daily_worst_level(inputs.quality(spark, data_dir))
@@ -218,3 +224,15 @@ STATION_DAY_COVERAGE_ALERTS_SQL = (
     "daily AS (SELECT station, CAST(hour AS DATE) AS day, count(*) AS hours_reported FROM hours GROUP BY ALL)\n"
     "SELECT station, day, hours_reported, hours_reported / 24.0 AS coverage FROM daily WHERE hours_reported / 24.0 < 0.75"
 )
+MONTHLY_EXCEEDANCE_DAYS_SQL = (
+    _Q + "daily AS (SELECT station, CAST(measured_at AS DATE) AS day, "
+    + ", ".join(f"avg({c}) AS {c}" for _, c in ITEMS)
+    + " FROM quality WHERE station IS NOT NULL GROUP BY ALL),\n"
+    "levels AS ("
+    + " UNION ALL ".join(
+        f"SELECT station, day, '{label}' AS item, {_level_sql(c, label)} AS level FROM daily" for label, c in ITEMS
+    )
+    + ")\nSELECT station, item, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, "
+    "count(*) FILTER (WHERE level >= 2) AS exceedance_days, count(*) AS days_with_data "
+    "FROM levels WHERE level IS NOT NULL GROUP BY ALL"
+)
