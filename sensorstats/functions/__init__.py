@@ -16,7 +16,6 @@ from sensorstats.functions.calendar import (
 from sensorstats.functions.levels import band_position, level_of, masked_value
 from sensorstats.functions.maps import compass_sector, graded_color, level_color, point_columns, point_wkt
 from sensorstats.functions.text import (
-    item_match_key,
     normalize_address,
     normalize_item_name,
     parse_decimal,
@@ -39,7 +38,6 @@ __all__ = [
     "hours_in_month",
     "iso_week",
     "iso_year",
-    "item_match_key",
     "level_color",
     "level_of",
     "masked_value",

@@ -21,11 +21,6 @@ def normalize_item_name(name: Column) -> Column:
     return F.replace(name, F.lit("PM2.5"), F.lit("PM2_5"))
 
 
-def item_match_key(name: Column) -> Column:
-    """Case-free key used to match band-table rows to items."""
-    return F.upper(F.replace(F.upper(name), F.lit("PM2.5"), F.lit("PM2_5")))
-
-
 def strip_one_cr(line: Column) -> Column:
     """Remove one trailing carriage return, as left by files with CRLF line ends."""
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - F.lit(1))).otherwise(line)

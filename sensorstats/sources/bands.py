@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorstats.columns import BOUND_COLUMNS, DEFAULT_BOUNDS, ITEM_LABELS
-from sensorstats.functions.text import item_match_key, normalize_item_name
+from sensorstats.functions.text import normalize_item_name
 
 
 class BandTableError(ValueError):
@@ -36,9 +36,13 @@ class Bands:
         return cls(dict(DEFAULT_BOUNDS))
 
 
-def _ascending(df: DataFrame):
-    good, normal, bad, very_bad = (F.col(c) for c in BOUND_COLUMNS)
-    return (good < normal) & (normal < bad) & (bad < very_bad)
+# The band table is a dimension of a handful of rows; reading more than this many is an error, not a truncation.
+MAX_BAND_ROWS = 10_000
+
+
+def _item_key(name: str) -> str:
+    """Case-free key matching a band-table name to an item, 'PM2.5' read as 'PM2_5'."""
+    return name.upper().replace("PM2.5", "PM2_5")
 
 
 def load_bands(item_info: DataFrame) -> Bands:
@@ -46,29 +50,31 @@ def load_bands(item_info: DataFrame) -> Bands:
 
     Fails with :class:`BandTableError` unless each item appears exactly once
     (names compared without case, 'PM2.5' read as 'PM2_5') and every row has
-    strictly ascending bounds.  Rows of other items are allowed.  The check is
-    one grouped aggregate whose result has at most seven rows (six items and
-    "any other name"), which is all that reaches the driver.
+    strictly ascending bounds.  Rows of other items are allowed.  The table is
+    read in one single-stage job capped at ``MAX_BAND_ROWS`` rows; a larger
+    table is rejected rather than cut.
     """
-    key = item_match_key(F.col("item_name"))
-    group = F.when(key.isin(*ITEM_LABELS), key).otherwise(F.lit(None).cast("string")).alias("item")
-    summary = item_info.groupBy(group).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.coalesce(_ascending(item_info), F.lit(False))).alias("unordered"),
-        *[F.max(F.col(b).cast("double")).alias(b) for b in BOUND_COLUMNS],
-    )
-    found = {row["item"]: row for row in summary.collect()}
+    rows = item_info.select("item_name", *BOUND_COLUMNS).limit(MAX_BAND_ROWS + 1).collect()
+    if len(rows) > MAX_BAND_ROWS:
+        raise BandTableError(f"band table has more than {MAX_BAND_ROWS} rows")
     problems = []
-    unordered = sum(row["unordered"] for row in found.values())
+    unordered = 0
+    found: dict[str, list[tuple[float, float, float, float]]] = {label: [] for label in ITEM_LABELS}
+    for row in rows:
+        bounds = tuple(row[b] for b in BOUND_COLUMNS)
+        if any(b is None for b in bounds) or not (bounds[0] < bounds[1] < bounds[2] < bounds[3]):
+            unordered += 1
+        key = _item_key(row["item_name"] or "")
+        if key in found:
+            found[key].append(bounds)
     if unordered:
         problems.append(f"{unordered} row(s) without good < normal < bad < very_bad")
     for label in ITEM_LABELS:
-        n = found[label]["rows"] if label in found else 0
-        if n != 1:
-            problems.append(f"item {label} appears {n} time(s), expected once")
+        if len(found[label]) != 1:
+            problems.append(f"item {label} appears {len(found[label])} time(s), expected once")
     if problems:
         raise BandTableError("invalid band table: " + "; ".join(problems))
-    return Bands({label: tuple(float(found[label][b]) for b in BOUND_COLUMNS) for label in ITEM_LABELS})
+    return Bands({label: tuple(float(b) for b in found[label][0]) for label in ITEM_LABELS})
 
 
 def threshold_table(item_info: DataFrame) -> DataFrame:
