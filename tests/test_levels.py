@@ -114,3 +114,11 @@ def test_valid_readings_are_levels_zero_to_three(spark):
     pm10 = sorted((r["value"], r["level"]) for r in valid.filter(F.col("item") == "PM10").collect())
     assert pm10 == [(10.0, 0), (90.0, 2)]
     assert valid.filter(F.col("item") == "SO2").count() == 0
+
+
+def test_band_table_over_the_cap_is_rejected_not_cut(spark):
+    from sensorstats.sources import bands as band_source
+
+    extra = [(100 + i, f"X{i}", "ppm", 1.0, 2.0, 3.0, 4.0) for i in range(band_source.MAX_BAND_ROWS)]
+    with pytest.raises(BandTableError, match="more than"):
+        _bands_with(spark, BAND_ROWS + extra)
