@@ -29,10 +29,14 @@ def write_quality_table(quality: DataFrame, path: str) -> None:
     """Write quality rows as Parquet partitioned by calendar year.
 
     Analyses over a time range then read only the matching year folders, and
-    the year column is derived, so no reading column changes.
+    the year column is derived, so no reading column changes.  Within each
+    task the rows are sorted by year, station and time (a local sort, no
+    shuffle), so Parquet row groups carry narrow station and time ranges that
+    filtered reads can skip.
     """
     with_year = quality.withColumn("year", F.year(F.col(TIME)))
-    with_year.write.mode("errorifexists").partitionBy("year").parquet(path)
+    ordered = with_year.sortWithinPartitions("year", STATION, TIME)
+    ordered.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def read_quality_table(spark: SparkSession, path: str) -> DataFrame:
