@@ -1,12 +1,16 @@
 """Near-duplicate texts by consistent weighted sampling.
 
-A text is the weighted set of its five-word shingles; a shingle weighs its count
-times its inverse document frequency, so that passages many texts share tell
-little.  Improved consistent weighted sampling draws shingles such that two
-texts draw the same one with a probability equal to their weighted Jaccard
-similarity.  Texts that agree in a whole band of samples are compared exactly,
-and those of similarity ``threshold`` or more are linked; a class is everything
-linked directly or through others.
+A text is the weighted set of its five-word shingles.  For sampling, a shingle
+weighs its count times its damped inverse document frequency, so that passages
+many texts share seldom bring texts together.  Improved consistent weighted
+sampling draws shingles such that two texts draw the same one with a
+probability equal to their weighted Jaccard similarity.
+
+Texts that agree in a whole band of samples are compared by the weighted Jaccard
+similarity of their shingle counts.  Document frequencies play no part in it:
+in a large group of copies every common shingle is frequent, and only the edits
+would be left to compare.  Texts of similarity ``threshold`` or more are linked;
+a class is everything linked directly or through others.
 
 Words are runs of letters and digits in any case.  Equal texts are one node of
 the graph, however many documents hold them.  Texts of fewer than five words
@@ -29,7 +33,7 @@ from sensorstats.llm.tokenizer_files import text_slices
 from sensorstats.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 14, 4
+BANDS, ROWS = 12, 4
 #: Document frequencies are counted in this many hash cells, whatever the size of the corpus.
 CELLS = 1 << 18
 
@@ -43,7 +47,7 @@ _random = np.random.default_rng(7)
 _R, _LOG_C, _BETA = (
     x.astype(np.float32) for x in (_random.gamma(2, 1, 1 << 16), np.log(_random.gamma(2, 1, 1 << 16)), _random.random(1 << 16))
 )
-_PICKS = _random.integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * _U(2) + _U(1)
+_PICKS = _random.integers(1 << 31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -89,7 +93,7 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every hash cell, counted over all documents: a table of fixed size."""
+    """Damped inverse document frequency of every hash cell, counted over all documents: a table of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, documents = np.zeros(CELLS, np.int64), 0
@@ -106,7 +110,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     total = found.loc[found["cell"] < 0, "n"].sum()
     frequency = np.ones(CELLS)
     frequency[known["cell"]] = known["n"]
-    return np.log1p(total / frequency).astype(np.float32)
+    return np.sqrt(np.log1p(total / frequency)).astype(np.float32)
 
 
 def band_keys(texts: Sequence[str], weights: np.ndarray) -> np.ndarray:
@@ -116,16 +120,16 @@ def band_keys(texts: Sequence[str], weights: np.ndarray) -> np.ndarray:
         return np.empty((0, BANDS + 1), np.int64)
     starts = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
     log_weight = np.log(counts * weights[_cell(hashes)]).astype(np.float32)
-    low = _mixed(hashes)
+    low = (_mixed(hashes) >> _U(32)).astype(np.uint32)
     keys = np.zeros((len(starts), BANDS + 1), np.uint64)
     keys[:, 0] = text[starts]
     for k in range(BANDS * ROWS):
-        cell = (low * _PICKS[k]) >> _U(48)
+        cell = (low * _PICKS[k]) >> np.uint32(16)
         r, beta = _R[cell], _BETA[cell]
         step = np.floor(log_weight / r + beta)
         # logarithm of the sampling value, shifted to be positive so that its bits sort like the number
         value = _LOG_C[cell] - r * (step - beta + 1) + np.float32(1000)
-        drawn = (low + step.astype(np.int64).astype(np.uint64) * _MIX) >> _U(33)
+        drawn = low + step.astype(np.int32).view(np.uint32) * np.uint32(0x9E3779B1)
         best = np.minimum.reduceat(value.view(np.uint32).astype(np.uint64) << _U(32) | drawn, starts)
         band = 1 + k // ROWS
         keys[:, band] = _mixed(keys[:, band] + (best & _U(0xFFFFFFFF)) + _U(band))
@@ -149,17 +153,16 @@ def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, node long, keys array<long>")
 
 
-def weighted_sets(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """node and its text's shingles and weights as packed arrays, for exact comparison."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+def weighted_sets(docs: DataFrame) -> DataFrame:
+    """node and its text's shingles and their counts as packed arrays, for exact comparison."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             text, hashes, counts = shingles(texts)
-            weight = (counts * shared.value[_cell(hashes)]).astype(np.float32)
+            counts = counts.astype(np.float32)
             cut = np.searchsorted(text, np.arange(len(texts) + 1))
             parts = [slice(a, b) for a, b in zip(cut, cut[1:], strict=False)]
-            columns = [rows.column("node"), pa.array([hashes[p].tobytes() for p in parts]), pa.array([weight[p].tobytes() for p in parts])]
+            columns = [rows.column("node"), pa.array([hashes[p].tobytes() for p in parts]), pa.array([counts[p].tobytes() for p in parts])]
             yield pa.RecordBatch.from_arrays(columns, ["node", "hashes", "weights"])
 
     return docs.select("node", "text").mapInArrow(pack, "node long, hashes binary, weights binary")
@@ -193,7 +196,7 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long, similarity double")
 
 
-def linked_texts(nodes: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: float = 0.8) -> DataFrame:
+def linked_texts(nodes: DataFrame, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """node and component of every text linked with another one.
 
     ``nodes`` has a row per different text: node, one of its documents, band keys.
@@ -208,7 +211,7 @@ def linked_texts(nodes: DataFrame, docs: DataFrame, weights: np.ndarray, thresho
     shared = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
     members = written(members.join(shared.drop("texts"), ["band", "key"]), "band-members")
     chosen = members.select("node", "doc_id").distinct()
-    sets = written(weighted_sets(docs.join(chosen, ["node", "doc_id"]).dropDuplicates(["node"]), weights), "weighted-sets")
+    sets = written(weighted_sets(docs.join(chosen, ["node", "doc_id"]).dropDuplicates(["node"])), "weighted-sets")
 
     members = members.select("band", "key", "node", F.col("node").alias("component"))
     known, links = [], None
@@ -248,7 +251,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rows = written(sketches(docs, weights), "text-sketches")
     nodes = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("node"), "text")
-    components = linked_texts(nodes, texts, weights, threshold)
+    components = linked_texts(nodes, texts, threshold)
     placed = nodes.select("node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     classes = placed.join(first, "component").select("node", "class_id")

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 #: Characters of text handled at a time inside a task.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 4_000_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:

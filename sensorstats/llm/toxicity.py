@@ -31,13 +31,14 @@ from sensorstats.sources.tables import read_table
 TEXTS_PER_LABEL, LONGEST_TEXT = 2500, 20_000
 LANDMARKS = 96
 #: Similarities up to here count as none.
-FLOOR = 0.4
+FLOOR = 0.5
 #: Landmarks are less similar to each other than this.
 ALIKE = 0.85
 #: Offsets of a subsequence's second and third letter, and its weight: 0.7 for each letter skipped.
 SUBSEQUENCES = tuple((a, b, 0.7 ** (b - 2)) for b in (2, 3, 4) for a in range(1, b))
 #: Words a worker keeps before it starts afresh.
 KEPT = 500_000
+_BLOCK = 2000
 
 #: Signs read as the letter they resemble.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "ß": "s"}
@@ -105,17 +106,20 @@ class Landmarks:
         word, row, weight = word[close[word]], row[close[word]], weight[close[word]]
         if not len(word):
             return np.empty(0, np.int64), np.empty((0, self._weights.shape[1]), np.float32)
-        order = np.argsort(word, kind="stable")
-        word, row, weight = word[order], row[order], weight[order]
-        starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-        sums = []
-        for part in np.array_split(np.arange(len(starts)), len(starts) // 20_000 + 1):
-            low, high = starts[part[0]], starts[part[-1] + 1] if part[-1] + 1 < len(starts) else len(word)
-            sums.append(np.add.reduceat(self._weights[row[low:high]] * weight[low:high, None], starts[part] - low))
-        near = np.concatenate(sums) / np.sqrt(whole[word[starts]])[:, None]
-        near = np.maximum(np.minimum(near, 1) - FLOOR, 0).astype(np.float32)
+        words_left, place = np.unique(word, return_inverse=True)
+        rows, near = len(self._weights), np.empty((len(words_left), self._weights.shape[1]), np.float32)
+        order = np.argsort(place, kind="stable")
+        place, row, weight = place[order], row[order], weight[order]
+        for start in range(0, len(words_left), _BLOCK):
+            low, high = np.searchsorted(place, [start, start + _BLOCK])
+            size = min(_BLOCK, len(words_left) - start)
+            cells = (place[low:high] - start) * rows + row[low:high]
+            counts = np.bincount(cells, weight[low:high], minlength=size * rows).astype(np.float32)
+            near[start : start + size] = counts.reshape(size, rows) @ self._weights
+        near /= np.sqrt(whole[words_left])[:, None].astype(np.float32)
+        near = np.maximum(np.minimum(near, 1) - np.float32(FLOOR), 0)
         some = near.any(1)
-        return word[starts][some], near[some]
+        return words_left[some], near[some]
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
         """Similarities above FLOOR of all words to all landmarks."""
