@@ -1,7 +1,7 @@
 """Near-duplicate texts by consistent weighted sampling.
 
 A text is the weighted set of its five-word shingles.  For sampling, a shingle
-weighs its count times its damped inverse document frequency, so that passages
+weighs its count times its inverse document frequency, so that passages
 many texts share seldom bring texts together.  Improved consistent weighted
 sampling draws shingles such that two texts draw the same one with a
 probability equal to their weighted Jaccard similarity.
@@ -24,7 +24,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorstats.llm.common import written
@@ -33,7 +33,11 @@ from sensorstats.llm.tokenizer_files import text_slices
 from sensorstats.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 12, 4
+BANDS, ROWS = 14, 5
+#: Rounds in which texts outside a bucket's largest component try four texts inside it.
+PROBES = 2
+#: Cells of the shingle counts that bound the similarity of two texts from above.
+PROFILE = 192
 #: Document frequencies are counted in this many hash cells, whatever the size of the corpus.
 CELLS = 1 << 18
 
@@ -93,7 +97,7 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
-    """Damped inverse document frequency of every hash cell, counted over all documents: a table of fixed size."""
+    """Inverse document frequency of every hash cell, counted over all documents: a table of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, documents = np.zeros(CELLS, np.int64), 0
@@ -110,7 +114,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     total = found.loc[found["cell"] < 0, "n"].sum()
     frequency = np.ones(CELLS)
     frequency[known["cell"]] = known["n"]
-    return np.sqrt(np.log1p(total / frequency)).astype(np.float32)
+    return np.log1p(total / frequency).astype(np.float32)
 
 
 def band_keys(texts: Sequence[str], weights: np.ndarray) -> np.ndarray:
@@ -154,7 +158,7 @@ def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def weighted_sets(docs: DataFrame) -> DataFrame:
-    """node and its text's shingles and their counts as packed arrays, for exact comparison."""
+    """node, its text's shingles and their counts as packed arrays, and the counts summed in PROFILE cells."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
@@ -162,10 +166,24 @@ def weighted_sets(docs: DataFrame) -> DataFrame:
             counts = counts.astype(np.float32)
             cut = np.searchsorted(text, np.arange(len(texts) + 1))
             parts = [slice(a, b) for a, b in zip(cut, cut[1:], strict=False)]
-            columns = [rows.column("node"), pa.array([hashes[p].tobytes() for p in parts]), pa.array([counts[p].tobytes() for p in parts])]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "hashes", "weights"])
+            cells = text * PROFILE + (hashes % _U(PROFILE)).astype(np.int64)
+            profile = np.bincount(cells, counts, minlength=len(texts) * PROFILE).astype(np.int32)
+            columns = [
+                rows.column("node"),
+                pa.array([hashes[p].tobytes() for p in parts]),
+                pa.array([counts[p].tobytes() for p in parts]),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * PROFILE), pa.array(profile)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "hashes", "weights", "profile"])
 
-    return docs.select("node", "text").mapInArrow(pack, "node long, hashes binary, weights binary")
+    return docs.select("node", "text").mapInArrow(pack, "node long, hashes binary, weights binary, profile array<int>")
+
+
+def may_be_similar(threshold: float) -> Column:
+    """False only for pairs less similar than ``threshold``: two texts share at most the lower count of each cell."""
+    low, high = F.least("a_total", "b_total"), F.greatest("a_total", "b_total")
+    shared = F.aggregate(F.zip_with("a_profile", "b_profile", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    return (low >= threshold * high - 1e-6) & (shared * (1 + threshold) >= (low + high) * threshold - 1e-6)
 
 
 def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
@@ -196,16 +214,23 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long, similarity double")
 
 
+def _outside_main(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per bucket its largest component, and the members that do not belong to it."""
+    sizes = members.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("texts"))
+    main = sizes.groupBy("band", "key").agg(F.max_by("component", F.struct("texts", "component")).alias("main"))
+    return main, members.join(main, ["band", "key"]).filter("component <> main")
+
+
 def linked_texts(nodes: DataFrame, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """node and component of every text linked with another one.
 
     ``nodes`` has a row per different text: node, one of its documents, band keys.
     Comparing all texts of a band bucket with each other would grow with the
-    square of its size.  Two rounds compare every text with one text of its bucket
-    only, which joins most of a bucket.  What is left are texts outside their
-    bucket's largest component; they are compared with every text of the bucket
-    that could still be near enough, given that distances obey the triangle
-    inequality.
+    square of its size.  Instead, every text is first compared with two texts of
+    its bucket, and those outside the bucket's largest component then with a few
+    texts inside it, round by round, which joins nearly all that belongs
+    together.  What is still outside is compared with every text of the bucket
+    that could be near enough, given the triangle inequality and the texts' profiles.
     """
     members = nodes.select("node", "doc_id", F.posexplode("keys").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
@@ -213,33 +238,46 @@ def linked_texts(nodes: DataFrame, docs: DataFrame, threshold: float = 0.8) -> D
     chosen = members.select("node", "doc_id").distinct()
     sets = written(weighted_sets(docs.join(chosen, ["node", "doc_id"]).dropDuplicates(["node"])), "weighted-sets")
 
-    members = members.select("band", "key", "node", F.col("node").alias("component"))
-    known, links = [], None
-    for turn in range(2):
-        pivot = F.min_by("node", F.xxhash64("node", F.lit(turn)))
-        buckets = members.groupBy("band", "key").agg(
-            pivot.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
-        )
-        open_ = members.join(buckets.filter("low <> high").drop("low", "high"), ["band", "key"])
-        near = compared(open_.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")), sets)
-        near = written(near, "compared-texts")
-        distance = open_.join(near.withColumnsRenamed({"a": "pivot", "b": "node"}), ["pivot", "node"], "left")
-        distance = distance.withColumn(f"distance_{turn}", 1 - F.coalesce("similarity", F.lit(1.0))).drop("similarity", "pivot")
-        found = near.filter(F.col("similarity") >= threshold).select("a", "b")
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        members = distance.drop("component").join(components, "node", "left")
-        members = written(members.withColumn("component", F.coalesce("component", "node")), "band-members")
-        known.append(f"distance_{turn}")
-
-    sizes = members.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("texts"))
-    main = sizes.groupBy("band", "key").agg(F.max_by("component", F.struct("texts", "component")).alias("main"))
-    apart = members.join(main, ["band", "key"]).filter("component <> main").drop("main")
-    left = apart.select("band", "key", *[F.col(c).alias(f"a_{c}") for c in ("node", "component", *known)])
-    right = members.select("band", "key", *[F.col(c).alias(f"b_{c}") for c in ("node", "component", *known)])
+    def chosen_by(seed: int) -> Column:
+        return F.min_by("node", F.xxhash64("node", F.lit(seed)))
+
+    def regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
+        found = members.drop("component").join(connected_components(links), "node", "left")
+        return written(found.withColumn("component", F.coalesce("component", "node")), "band-members")
+
+    pivots = members.groupBy("band", "key").agg(chosen_by(0).alias("pivot_0"), chosen_by(1).alias("pivot_1"))
+    members = members.select("band", "key", "node").join(pivots, ["band", "key"])
+    pairs = members.select(F.explode(F.array("pivot_0", "pivot_1")).alias("a"), F.col("node").alias("b")).filter("a <> b")
+    near = written(compared(pairs, sets), "compared-texts")
+    for k in range(2):
+        own = near.select(F.col("a").alias(f"pivot_{k}"), F.col("b").alias("node"), (1 - F.col("similarity")).alias(f"distance_{k}"))
+        members = members.join(own, [f"pivot_{k}", "node"], "left").drop(f"pivot_{k}")
+        members = members.withColumn(f"distance_{k}", F.coalesce(f"distance_{k}", F.lit(0.0)))
+    links = near.filter(F.col("similarity") >= threshold).select("a", "b")
+    members = regrouped(members.withColumn("component", F.col("node")), links)
+
+    for turn in range(PROBES):
+        main, apart = _outside_main(members)
+        inside = members.join(main, ["band", "key"]).filter("component = main").groupBy("band", "key")
+        probes = inside.agg(F.array_distinct(F.array(*[chosen_by(2 + 4 * turn + i) for i in range(4)])).alias("probes"))
+        pairs = apart.join(probes, ["band", "key"]).select(F.explode("probes").alias("a"), F.col("node").alias("b"))
+        found = written(compared(pairs, sets), "compared-texts").filter(F.col("similarity") >= threshold).select("a", "b")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        members = regrouped(members, links)
+
+    _, apart = _outside_main(members)
+    profiles = sets.select("node", "profile", F.aggregate("profile", F.lit(0), lambda x, y: x + y).alias("total"))
+    open_ = members.join(apart.select("band", "key").distinct(), ["band", "key"], "left_semi")
+    apart, members = apart.join(profiles, "node"), open_.join(profiles, "node")
+    columns = ["node", "component", "distance_0", "distance_1", "profile", "total"]
+    left = apart.select("band", "key", *[F.col(c).alias(f"a_{c}") for c in columns])
+    right = members.select("band", "key", *[F.col(c).alias(f"b_{c}") for c in columns])
     pairs = left.join(right, ["band", "key"]).filter("a_component <> b_component")
-    for d in known:
-        pairs = pairs.filter(F.abs(F.col(f"a_{d}") - F.col(f"b_{d}")) <= 1 - threshold + 1e-6)
+    for k in range(2):
+        pairs = pairs.filter(F.abs(F.col(f"a_distance_{k}") - F.col(f"b_distance_{k}")) <= 1 - threshold + 1e-6)
+    pairs = pairs.filter(may_be_similar(threshold))
     pairs = pairs.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
     last = written(compared(pairs, sets), "compared-texts").filter(F.col("similarity") >= threshold)
     return connected_components(links.union(last.select("a", "b")))

@@ -28,7 +28,7 @@ from sensorstats.llm.tokenizer_files import text_slices
 from sensorstats.sources.tables import read_table
 
 #: Labelled texts to learn from, of each kind at most; longer texts are left out of the fit.
-TEXTS_PER_LABEL, LONGEST_TEXT = 2500, 20_000
+TEXTS_PER_LABEL, LONGEST_TEXT = 1500, 20_000
 LANDMARKS = 96
 #: Similarities up to here count as none.
 FLOOR = 0.5
@@ -211,7 +211,9 @@ class ToxicityModel:
         values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
         keep = values > 1e-3 * values.max()
         nystrom = np.kron(np.eye(2), vectors[:, keep] / np.sqrt(values[keep]))
-        x = np.c_[TextSimilarities(self.landmarks).of(texts) @ nystrom, np.ones(len(y))]
+        known = TextSimilarities(self.landmarks)
+        near = np.concatenate([known.of(texts[i : i + 200]) for i in range(0, len(texts), 200)])
+        x = np.c_[near @ nystrom, np.ones(len(y))]
         cost = np.where(y > 0, 1 / (y > 0).sum(), 1 / (y < 0).sum()) * len(y) / 2
         ridge = np.eye(x.shape[1])
         ridge[-1, -1] = 1e-6
