@@ -1,7 +1,9 @@
 """Calendar keys of zone-free reading times.
 
-All times are ``timestamp_ntz``: wall-clock local time with no zone, so none
-of these expressions depends on the session time zone.
+All times are ``timestamp_ntz``: wall-clock local time with no zone.  Hours are
+put together from the date and the hour of day, because Spark's truncation and
+hour differences convert such times through the session time zone and would
+move an hour that the zone skips.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "1970-01-01 00:00:00"
+_EPOCH_DAY = "1970-01-01"
 
 
 def calendar_year(ts: Column) -> Column:
@@ -37,19 +39,24 @@ def hour_of_day(ts: Column) -> Column:
     return F.hour(ts).cast("int")
 
 
+def _hours(n: Column) -> Column:
+    return F.make_dt_interval(F.lit(0), n)
+
+
 def clock_hour(ts: Column) -> Column:
     """Start of the clock hour holding ``ts``."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return F.to_date(ts).cast("timestamp_ntz") + _hours(F.hour(ts))
 
 
 def hour_index(ts: Column) -> Column:
     """Whole hours since 1970-01-01 00:00; consecutive clock hours differ by one."""
-    return F.timestamp_diff("HOUR", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.datediff(F.to_date(ts), F.lit(_EPOCH_DAY).cast("date")).cast("bigint") * 24 + F.hour(ts)
 
 
 def hour_from_index(index: Column) -> Column:
     """Inverse of :func:`hour_index`."""
-    return F.timestamp_add("HOUR", index, F.lit(_EPOCH).cast("timestamp_ntz"))
+    day = F.date_add(F.lit(_EPOCH_DAY).cast("date"), F.floor(index / 24).cast("int"))
+    return day.cast("timestamp_ntz") + _hours(F.pmod(index, F.lit(24)).cast("int"))
 
 
 def calendar_date(ts: Column) -> Column:

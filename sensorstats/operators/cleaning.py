@@ -8,10 +8,12 @@ single whole-stage-codegen stage right after the Parquet scan.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from sensorstats.columns import (
     ITEMS,
@@ -36,9 +38,18 @@ def sentinel_to_null(
 
 
 def classify_levels(df: DataFrame, bands: Bands, items=ITEMS) -> DataFrame:
-    """Add ``<item>_quality`` (0-4, NULL for NULL values) for every item, values untouched."""
+    """Add ``<item>_quality`` (0-4, NULL for NULL values) for every item, values untouched.
+
+    In a float column the bounds are rounded to floats too, so that a value
+    stored on a bound still takes the higher level.
+    """
+
+    def bounds(label: str, column: str) -> list[float]:
+        single = isinstance(df.schema[column].dataType, FloatType)
+        return [struct.unpack("f", struct.pack("f", b))[0] if single else b for b in bands[label]]
+
     return df.withColumns(
-        {column + LEVEL_SUFFIX: level_of(F.col(column), bands[label]) for label, column in items}
+        {column + LEVEL_SUFFIX: level_of(F.col(column), bounds(label, column)) for label, column in items}
     )
 
 

@@ -4,13 +4,13 @@ Readings and wind rows meet on the exact timestamp; location is ignored, so
 one wind row serves every station and several wind rows at one time multiply
 a reading.
 
-Correlation and regression need only sums over the joined pairs, and those
-factor per timestamp: with n_r readings and n_w wind rows at time t,
-sum over pairs of x*y = (sum of x over wind rows) * (sum of y over readings).
-So both sides are first reduced to one row per timestamp (map-side partial
-aggregation shrinks the readings by roughly the number of stations), the two
-small per-timestamp tables are joined, and the pair sums are added up.  No
-pair is ever materialised, however many wind rows share a timestamp.
+No statistic needs the joined pairs themselves.  At one timestamp every reading
+meets every wind row, so a pair's contribution depends only on per-timestamp
+counts, means and squared deviations of either side.  Both sides are first
+reduced to those (map-side partial aggregation shrinks the readings by roughly
+the number of stations), the small tables are joined, and the contributions
+added up.  Deviations are taken from means known beforehand, not from sums of
+squares, which would cancel out for values that barely vary.
 """
 
 from __future__ import annotations
@@ -42,17 +42,35 @@ def joined_export_rows(joined: DataFrame) -> DataFrame:
 
 
 def _moments(v: Column, prefix: str) -> list[Column]:
+    """Count, mean, sum of squared deviations, minimum and maximum."""
     return [
         F.count(v).alias(f"{prefix}n"),
-        F.sum(v).alias(f"{prefix}s"),
-        F.sum(v * v).alias(f"{prefix}ss"),
+        F.avg(v).alias(f"{prefix}mean"),
+        (F.var_pop(v) * F.count(v)).alias(f"{prefix}dev"),
         F.min(v).alias(f"{prefix}min"),
         F.max(v).alias(f"{prefix}max"),
     ]
 
 
+def _readings_by_time(quality: DataFrame, fill: bool = False) -> DataFrame:
+    """Per timestamp and item the moments ``y_*`` of the values; with ``fill``, NULL counts as 0."""
+    per_item = []
+    for _, column in ITEMS:
+        value = F.col(column).cast("double")
+        per_item += _moments(F.coalesce(value, F.lit(0.0)) if fill else value, f"{column}__y_")
+    item_rows = [
+        F.struct(
+            F.lit(label).alias("item"),
+            *[F.col(f"{column}__y_{m}").alias(f"y_{m}") for m in ("n", "mean", "dev", "min", "max")],
+        )
+        for label, column in ITEMS
+    ]
+    long = quality.groupBy(TIME).agg(*per_item).select(TIME, F.inline(F.array(*item_rows)))
+    return long.filter(F.col("y_n") > 0)
+
+
 def pair_sums(quality: DataFrame, hourly: DataFrame, nulls: str = "zero", max_lag_hours: int | None = None) -> DataFrame:
-    """Per item: pairs and the sums needed for Pearson r and least squares over (wind speed, value).
+    """Per item the pairs, means mx and my, and sums of squares and products of deviations sxx, syy, sxy.
 
     ``nulls="zero"`` counts a NULL speed or value as 0 (every joined row is a
     pair); ``nulls="drop"`` keeps only pairs with both present.  Also returns
@@ -64,83 +82,59 @@ def pair_sums(quality: DataFrame, hourly: DataFrame, nulls: str = "zero", max_la
     """
     if nulls not in NULL_MODES:
         raise ValueError(f"nulls must be one of {NULL_MODES}, got {nulls!r}")
-    fill = nulls == "zero"
-
-    def prep(c: Column) -> Column:
-        c = c.cast("double")
-        return F.coalesce(c, F.lit(0.0)) if fill else c
-
-    wind_t = hourly.groupBy(TIME).agg(*_moments(prep(F.col(WIND_SPEED)), "x_"))
-    keys = ["item"]
-    if max_lag_hours is not None:
-        lag = F.explode(F.sequence(F.lit(0), F.lit(int(max_lag_hours)))).alias("lag_hours")
-        wind_t = wind_t.select("*", lag).withColumn(TIME, F.timestamp_add("HOUR", F.col("lag_hours"), F.col(TIME)))
-        keys.append("lag_hours")
-    per_item = []
-    for label, column in ITEMS:
-        per_item += _moments(prep(F.col(column)), f"{column}__y_")
-    readings_t = quality.groupBy(TIME).agg(*per_item)
-    long_t = readings_t.select(
-        TIME,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(label).alias("item"),
-                        *[F.col(f"{column}__y_{m}").alias(f"y_{m}") for m in ("n", "s", "ss", "min", "max")],
-                    )
-                    for label, column in ITEMS
-                ]
-            )
-        ),
-    )
-    both = long_t.join(wind_t, TIME).filter((F.col("y_n") > 0) & (F.col("x_n") > 0))
+    speed = F.col(WIND_SPEED).cast("double")
+    if nulls == "zero":
+        speed = F.coalesce(speed, F.lit(0.0))
+    wind_t = hourly.groupBy(TIME).agg(*_moments(speed, "x_")).filter(F.col("x_n") > 0)
+    lags = F.sequence(F.lit(0), F.lit(int(max_lag_hours or 0)))
+    wind_t = wind_t.select("*", F.explode(lags).alias("lag_hours"))
+    wind_t = wind_t.withColumn(TIME, F.col(TIME) + F.make_dt_interval(F.lit(0), F.col("lag_hours")))
+    both = _readings_by_time(quality, nulls == "zero").join(wind_t, TIME)
+
+    keys = ["item", "lag_hours"]
     nr, nw = F.col("y_n").cast("double"), F.col("x_n").cast("double")
-    return both.groupBy(*keys).agg(
+    means = both.groupBy(*keys).agg(
+        (F.sum(nr * nw * F.col("x_mean")) / F.sum(nr * nw)).alias("mx"),
+        (F.sum(nr * nw * F.col("y_mean")) / F.sum(nr * nw)).alias("my"),
+    )
+    dx, dy = F.col("x_mean") - F.col("mx"), F.col("y_mean") - F.col("my")
+    sums = both.join(F.broadcast(means), keys).groupBy(*keys)  # a row per item and lag
+    return sums.agg(
         F.sum(F.col("y_n") * F.col("x_n")).alias("pairs"),
-        F.sum(nr * F.col("x_s")).alias("sx"),
-        F.sum(nw * F.col("y_s")).alias("sy"),
-        F.sum(F.col("x_s") * F.col("y_s")).alias("sxy"),
-        F.sum(nr * F.col("x_ss")).alias("sxx"),
-        F.sum(nw * F.col("y_ss")).alias("syy"),
+        F.first("mx").alias("mx"),
+        F.first("my").alias("my"),
+        F.sum(nr * nw * dx * dy).alias("sxy"),
+        F.sum(nr * (F.col("x_dev") + nw * dx * dx)).alias("sxx"),
+        F.sum(nw * (F.col("y_dev") + nr * dy * dy)).alias("syy"),
         (F.min("x_min") == F.max("x_max")).alias("x_constant"),
         (F.min("y_min") == F.max("y_max")).alias("y_constant"),
     )
 
 
-def _defined(sums: DataFrame) -> Column:
-    return F.col("pairs") >= F.lit(2)
-
-
-def _pearson(s: DataFrame) -> Column:
-    n = F.col("pairs").cast("double")
-    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    ok = _defined(s) & ~F.col("x_constant") & ~F.col("y_constant")
-    return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
+def _pearson() -> Column:
+    spread = F.sqrt("sxx") * F.sqrt("syy")
+    ok = (F.col("pairs") >= 2) & ~F.col("x_constant") & ~F.col("y_constant") & (spread > 0)
+    return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / spread)))
 
 
 def lagged_correlation(quality: DataFrame, hourly: DataFrame, max_lag_hours: int = 6) -> DataFrame:
     """Pearson r of each item with the mean wind speed 0 to ``max_lag_hours`` hours earlier (both present)."""
     s = pair_sums(quality, hourly, "drop", max_lag_hours)
-    return s.select("item", F.col("lag_hours").cast("int"), F.col("pairs").cast("bigint"), _pearson(s).alias("correlation"))
+    return s.select("item", F.col("lag_hours").cast("int"), F.col("pairs").cast("bigint"), _pearson().alias("correlation"))
 
 
 def correlation(quality: DataFrame, hourly: DataFrame, nulls: str = "zero") -> DataFrame:
     """Pearson r between mean wind speed and each item; NULL when undefined."""
     s = pair_sums(quality, hourly, nulls)
-    return _all_items(s.select("item", F.col("pairs").cast("bigint").alias("pairs"), _pearson(s).alias("correlation")))
+    return _all_items(s.select("item", F.col("pairs").cast("bigint").alias("pairs"), _pearson().alias("correlation")))
 
 
 def regression(quality: DataFrame, hourly: DataFrame) -> DataFrame:
     """Least-squares line value = intercept + slope * speed per item, over pairs with both present."""
     s = pair_sums(quality, hourly, "drop")
-    n = F.col("pairs").cast("double")
-    slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / (n * F.col("sxx") - F.col("sx") * F.col("sx"))
-    ok = _defined(s) & ~F.col("x_constant")
-    with_slope = s.withColumn("slope", F.when(ok, slope))
-    intercept = F.when(ok, (F.col("sy") - F.col("slope") * F.col("sx")) / n)
+    ok = (F.col("pairs") >= 2) & ~F.col("x_constant") & (F.col("sxx") > 0)
+    with_slope = s.withColumn("slope", F.when(ok, F.col("sxy") / F.col("sxx")))
+    intercept = F.col("my") - F.col("slope") * F.col("mx")
     return _all_items(
         with_slope.select("item", F.col("pairs").cast("bigint").alias("pairs"), "slope", intercept.alias("intercept"))
     )
@@ -154,41 +148,42 @@ def _all_items(per_item: DataFrame) -> DataFrame:
     return out.withColumn("pairs", F.coalesce(F.col("pairs"), F.lit(0).cast("bigint")))
 
 
-def _joined_values(quality: DataFrame, hourly: DataFrame, wind_keys: dict[str, Column]) -> DataFrame:
-    """Long (item, value) rows of the join with the requested wind-side keys, both sides non-NULL.
-
-    The join runs on wide rows (one per reading), and the six items are turned
-    into rows only afterwards, inside the stage that partially aggregates
-    them, so the shuffle moves each reading once rather than once per item.
-    """
-    wind_side = hourly.select(TIME, *[e.alias(k) for k, e in wind_keys.items()])
-    for key in wind_keys:
-        wind_side = wind_side.filter(F.col(key).isNotNull())
-    readings = quality.select(TIME, *[c for _, c in ITEMS])
-    joined = readings.join(wind_side, TIME)
-    long = melt_items(joined, list(wind_keys), with_level=False)
-    return long.filter(F.col("value").isNotNull())
+def _wind_counts(hourly: DataFrame, key: Column, name: str) -> DataFrame:
+    """Hourly wind rows per timestamp and value of ``key``, those without one left out."""
+    rows = hourly.select(TIME, key.alias(name)).filter(F.col(name).isNotNull())
+    return rows.groupBy(TIME, name).agg(F.count(F.lit(1)).alias("winds"))
 
 
 def scatter_points(quality: DataFrame, hourly: DataFrame) -> DataFrame:
     """Distinct (item, speed, value) points of the joined pairs with their multiplicity."""
-    pairs = _joined_values(quality, hourly, {"speed": F.col(WIND_SPEED)})
-    return pairs.groupBy("item", "speed", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = melt_items(quality.select(TIME, *[c for _, c in ITEMS]), [TIME], with_level=False)
+    counted = values.filter(F.col("value").isNotNull()).groupBy(TIME, "item", "value").agg(F.count(F.lit(1)).alias("values"))
+    met = counted.join(_wind_counts(hourly, F.col(WIND_SPEED), "speed"), TIME)
+    return met.groupBy("item", "speed", "value").agg(F.sum(F.col("values") * F.col("winds")).alias("n"))
+
+
+def _grouped_values(quality: DataFrame, hourly: DataFrame, key: Column, name: str) -> DataFrame:
+    """Count, mean and sum of squared deviations of each item over the pairs with each value of ``key``."""
+    met = _readings_by_time(quality).join(_wind_counts(hourly, key, name), TIME)
+    pairs = F.col("y_n") * F.col("winds")
+    means = met.groupBy("item", name).agg(
+        F.sum(pairs).alias("readings"), (F.sum(pairs * F.col("y_mean")) / F.sum(pairs)).alias("avg_value")
+    )
+    off = F.col("y_mean") - F.col("avg_value")
+    return (
+        met.join(means, ["item", name]).groupBy("item", name, "readings", "avg_value")
+        .agg(F.sum(F.col("winds") * F.col("y_dev") + pairs * off * off).alias("deviations"))
+    )
 
 
 def speed_profile(quality: DataFrame, hourly: DataFrame) -> DataFrame:
     """Mean and sample deviation of each item at each whole wind speed."""
-    pairs = _joined_values(quality, hourly, {"speed": F.col(WIND_SPEED)})
-    return pairs.groupBy("item", "speed").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("value").alias("avg_value"),
-        F.stddev_samp("value").alias("stddev_value"),
-    )
+    found = _grouped_values(quality, hourly, F.col(WIND_SPEED), "speed")
+    deviation = F.sqrt(F.col("deviations") / F.nullif(F.col("readings") - 1, F.lit(0)))
+    return found.select("item", "speed", "readings", "avg_value", deviation.alias("stddev_value"))
 
 
 def direction_sector_means(quality: DataFrame, hourly: DataFrame) -> DataFrame:
     """Mean of each item by the 45-degree compass sector the wind came from."""
-    pairs = _joined_values(quality, hourly, {"sector": compass_sector(F.col(WIND_DIRECTION))})
-    return pairs.groupBy("sector", "item").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("avg_value")
-    )
+    found = _grouped_values(quality, hourly, compass_sector(F.col(WIND_DIRECTION)), "sector")
+    return found.select("sector", "item", "readings", "avg_value")

@@ -9,59 +9,67 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorstats.session import fresh_output_dir
 from sensorstats.sources import landed_lines as lines
 from sensorstats.sources import tables
 
 
-def write_outcomes(classified: DataFrame, path: str) -> None:
-    """Write classified lines as one table partitioned into parsed and rejected lines."""
-    outcome = F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("rejected"))
-    classified.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+def with_outcome(classified: DataFrame) -> DataFrame:
+    """Add ``outcome``; only rejected lines keep their original text."""
+    rejected = F.col("reason").isNotNull()
+    outcome = F.when(rejected, F.lit("rejected")).otherwise(F.lit("parsed"))
+    return classified.withColumn("line", F.when(rejected, F.col("line"))).withColumn("outcome", outcome)
 
 
-def read_outcome(spark: SparkSession, path: str, outcome: str, columns) -> DataFrame:
-    """One side (parsed or rejected) of an ingested line table, read by partition."""
-    return spark.read.parquet(path).filter(F.col("outcome") == F.lit(outcome)).select(*columns)
+def read_outcome(spark: SparkSession, path: str, schema: StructType, outcome: str, columns) -> DataFrame:
+    """One side (parsed or rejected) of an ingested line table; ``schema`` also describes a table without lines."""
+    return spark.read.schema(schema).parquet(path).filter(F.col("outcome") == F.lit(outcome)).select(*columns)
+
+
+def _ingest(classified: DataFrame, path: str) -> StructType:
+    table = with_outcome(classified)
+    table.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return table.schema
 
 
 def ingest_measurement_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """Parse landed measurement lines into a readings table and a quarantine; return the table folder."""
     path = out_dir or fresh_output_dir(spark, "measurement-lines")
-    write_outcomes(lines.classify_measurement_lines(tables.raw_lines(spark, data_dir)), path)
+    _ingest(lines.classify_measurement_lines(tables.raw_lines(spark, data_dir)), path)
     return path
 
 
 def ingest_wind_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """Parse landed wind lines into a wind table and a quarantine; return the table folder."""
     path = out_dir or fresh_output_dir(spark, "wind-lines")
-    write_outcomes(lines.classify_wind_lines(tables.raw_lines(spark, data_dir)), path)
+    _ingest(lines.classify_wind_lines(tables.raw_lines(spark, data_dir)), path)
     return path
 
 
 def measurement_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings from landed measurement lines (bad lines go to the quarantine partition)."""
-    path = ingest_measurement_lines(spark, data_dir)
-    return read_outcome(spark, path, "parsed", lines.MEASUREMENT_COLUMNS)
+    path = fresh_output_dir(spark, "measurement-lines")
+    schema = _ingest(lines.classify_measurement_lines(tables.raw_lines(spark, data_dir)), path)
+    return read_outcome(spark, path, schema, "parsed", lines.MEASUREMENT_COLUMNS)
 
 
 def measurement_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined measurement lines with their original text and a reason."""
-    path = ingest_measurement_lines(spark, data_dir)
-    return read_outcome(spark, path, "rejected", lines.REJECT_COLUMNS)
+    """Landed measurement lines that do not parse, with their original text and a reason."""
+    return lines.measurement_rejects(tables.raw_lines(spark, data_dir))
 
 
 def wind_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed wind rows from landed wind lines, location dropped, every period code kept."""
-    path = ingest_wind_lines(spark, data_dir)
-    return read_outcome(spark, path, "parsed", lines.WIND_LINE_COLUMNS)
+    path = fresh_output_dir(spark, "wind-lines")
+    schema = _ingest(lines.classify_wind_lines(tables.raw_lines(spark, data_dir)), path)
+    return read_outcome(spark, path, schema, "parsed", lines.WIND_LINE_COLUMNS)
 
 
 def wind_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined wind lines with their original text and a reason."""
-    path = ingest_wind_lines(spark, data_dir)
-    return read_outcome(spark, path, "rejected", lines.REJECT_COLUMNS)
+    """Landed wind lines that do not parse, with their original text and a reason."""
+    return lines.wind_rejects(tables.raw_lines(spark, data_dir))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

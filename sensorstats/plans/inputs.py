@@ -8,7 +8,10 @@ it reads any readings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorstats.columns import TIME
+from sensorstats.functions.calendar import year_range
 from sensorstats.operators.cleaning import classified_readings, quality_rows
 from sensorstats.sources import tables
 from sensorstats.sources.bands import Bands, load_bands
@@ -19,12 +22,18 @@ def bands(spark: SparkSession, data_dir: str) -> Bands:
     return load_bands(tables.item_info(spark, data_dir))
 
 
-def quality(spark: SparkSession, data_dir: str, validated: Bands | None = None) -> DataFrame:
+def quality(
+    spark: SparkSession, data_dir: str, validated: Bands | None = None, year: int | None = None
+) -> DataFrame:
     """Quality rows: -1 as NULL, levels per item, level-4 values masked.
 
     Pass ``validated`` bounds when the caller already loaded them, to skip a second validation.
+    With ``year``, only readings of that calendar year are read.
     """
-    return quality_rows(tables.readings(spark, data_dir), validated or bands(spark, data_dir))
+    readings = tables.readings(spark, data_dir)
+    if year is not None:
+        readings = readings.filter(year_range(F.col(TIME), year))
+    return quality_rows(readings, validated or bands(spark, data_dir))
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:

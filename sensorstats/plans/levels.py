@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from sensorstats.columns import LATITUDE, LONGITUDE, QUALITY_COLUMNS, READING_COLUMNS, STATION, TIME
+from sensorstats.columns import ITEM_LABELS, LATITUDE, LONGITUDE, QUALITY_COLUMNS, READING_COLUMNS, STATION, TIME
 from sensorstats.functions.calendar import year_range
 from sensorstats.functions.text import normalize_address as comma_free
 from sensorstats.operators import cleaning
@@ -22,7 +23,7 @@ from sensorstats.sources import tables
 from sensorstats.sources.bands import item_names, threshold_table
 from sensorstats.sources.csv_files import read_result_csv, write_single_csv_per_value
 
-LEVEL_SHARE_FILE_SCHEMA = "station bigint, latitude double, longitude double, level int, percentage double"
+LEVEL_SHARE_FILE_SCHEMA = "item string, station bigint, latitude double, longitude double, level int, percentage double"
 
 
 def write_quality_table(quality: DataFrame, path: str) -> None:
@@ -39,9 +40,9 @@ def write_quality_table(quality: DataFrame, path: str) -> None:
     ordered.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
-def read_quality_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written quality table back with its 17 columns."""
-    return spark.read.parquet(path).select(*QUALITY_COLUMNS)
+def read_quality_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a written quality table back with its 17 columns; ``schema`` also describes a table without rows."""
+    return spark.read.schema(StructType([*schema, StructField("year", IntegerType())])).parquet(path).select(*QUALITY_COLUMNS)
 
 
 def quality_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,8 +51,9 @@ def quality_table_build(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns the written table, so later actions read it instead of recomputing it.
     """
     path = out_dir or fresh_output_dir(spark, "quality")
-    write_quality_table(inputs.quality(spark, data_dir), path)
-    return read_quality_table(spark, path)
+    quality = inputs.quality(spark, data_dir)
+    write_quality_table(quality, path)
+    return read_quality_table(spark, path, quality.schema)
 
 
 def classify_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,7 @@ def level_share_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     from the written files, so the shares are computed once.
     """
     path = out_dir or fresh_output_dir(spark, "level-share")
-    write_single_csv_per_value(level_share(spark, data_dir), "item", path)
+    write_single_csv_per_value(level_share(spark, data_dir), "item", path, ITEM_LABELS)
     return read_result_csv(spark, path, LEVEL_SHARE_FILE_SCHEMA).select(
         "item", STATION, LATITUDE, LONGITUDE, "level", "percentage"
     )

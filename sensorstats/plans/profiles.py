@@ -18,69 +18,69 @@ _ITEM_COLUMNS = [c for _, c in ITEMS]
 _AVG_SCHEMA = ", ".join(f"avg_{c} double" for c in _ITEM_COLUMNS)
 
 
-def weekly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_mean(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Means by calendar year and ISO week (2019-12-30 is in (2019, 1))."""
-    return ops.weekly(inputs.quality(spark, data_dir))
+    return ops.weekly(inputs.quality(spark, data_dir, year=year))
 
 
-def weekly_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_stddev(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Sample deviations by calendar year and ISO week."""
-    return ops.weekly(inputs.quality(spark, data_dir), ("stddev",))
+    return ops.weekly(inputs.quality(spark, data_dir, year=year), ("stddev",))
 
 
-def weekly_mean_iso_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_mean_iso_year(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Means by ISO week-numbering year and ISO week, so year-end weeks stay whole."""
-    return ops.weekly(inputs.quality(spark, data_dir), iso_year=True)
+    return ops.weekly(inputs.quality(spark, data_dir, year=year), iso_year=True)
 
 
-def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_mean(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Means by calendar year and day of year."""
-    return ops.daily(inputs.quality(spark, data_dir))
+    return ops.daily(inputs.quality(spark, data_dir, year=year))
 
 
-def daily_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_stddev(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Sample deviations by calendar year and day of year."""
-    return ops.daily(inputs.quality(spark, data_dir), ("stddev",))
+    return ops.daily(inputs.quality(spark, data_dir, year=year), ("stddev",))
 
 
-def hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_stats(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Daily cycle: means and sample deviations by calendar year and hour of day."""
-    return ops.hourly(inputs.quality(spark, data_dir))
+    return ops.hourly(inputs.quality(spark, data_dir, year=year))
 
 
-def station_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_hourly_stats(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Daily cycle per station: means and deviations by year, hour of day and station."""
-    return ops.station_hourly(inputs.quality(spark, data_dir))
+    return ops.station_hourly(inputs.quality(spark, data_dir, year=year))
 
 
-def station_weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_weekly_stats(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Means and deviations per station, calendar year and ISO week."""
-    return ops.station_weekly(inputs.quality(spark, data_dir))
+    return ops.station_weekly(inputs.quality(spark, data_dir, year=year))
 
 
-def station_timestamp_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_timestamp_stats(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Means and deviations per exact timestamp and station; shows repeated and revised reports."""
-    return ops.station_timestamp(inputs.quality(spark, data_dir))
+    return ops.station_timestamp(inputs.quality(spark, data_dir, year=year))
 
 
-def station_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_mean(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """All-time means per station, positions together."""
-    return ops.station_all_time(inputs.quality(spark, data_dir))
+    return ops.station_all_time(inputs.quality(spark, data_dir, year=year))
 
 
-def station_mean_located(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_mean_located(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """All-time means per station position: the table the colour-dot map reads."""
-    return ops.station_all_time(inputs.quality(spark, data_dir), located=True)
+    return ops.station_all_time(inputs.quality(spark, data_dir, year=year), located=True)
 
 
-def station_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_daily_stats(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Readings, means and maxima per station and calendar date."""
-    return ops.station_daily(inputs.quality(spark, data_dir))
+    return ops.station_daily(inputs.quality(spark, data_dir, year=year))
 
 
-def describe_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_quality(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Typed count, mean, deviation, min and max of each item in the quality table."""
-    return ops.describe(inputs.quality(spark, data_dir), _ITEM_COLUMNS)
+    return ops.describe(inputs.quality(spark, data_dir, year=year), _ITEM_COLUMNS)
 
 
 def describe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` quality rows in a fixed total order, numbered from 1."""
-    order = list(QUALITY_COLUMNS[:11])
+    order = list(QUALITY_COLUMNS)  # levels last: a masked and a missing value are both NULL
     rows = first_rows(inputs.quality(spark, data_dir), order, n)
     return rows.select("position", *QUALITY_COLUMNS)
 

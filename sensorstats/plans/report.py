@@ -2,7 +2,7 @@
 
 Run order, with each expensive input computed once:
 
-1. validate the band table (one aggregate row);
+1. validate the band table (one small aggregate);
 2. build and write the quality table (one scan of the readings);
 3. compute level shares from the written table and write one CSV folder per item;
 4. correlate mean wind speed with every item from the written table and the hourly wind rows.
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorstats.columns import ITEM_LABELS
 from sensorstats.operators import levels as level_ops
 from sensorstats.operators import wind as wind_ops
 from sensorstats.plans import inputs
@@ -29,9 +30,10 @@ def full_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     root = out_dir or fresh_output_dir(spark, "report")
     quality_path = f"{root}/quality"
     shares_path = f"{root}/level_share"
-    write_quality_table(inputs.quality(spark, data_dir), quality_path)
-    quality = read_quality_table(spark, quality_path)
-    write_single_csv_per_value(level_ops.level_share(quality), "item", shares_path)
+    cleaned = inputs.quality(spark, data_dir)
+    write_quality_table(cleaned, quality_path)
+    quality = read_quality_table(spark, quality_path, cleaned.schema)
+    write_single_csv_per_value(level_ops.level_share(quality), "item", shares_path, ITEM_LABELS)
     hourly = wind_ops.hourly_wind(tables.wind(spark, data_dir))
     report = wind_ops.correlation(quality, hourly, nulls="zero")
     return report.select(

@@ -1,9 +1,9 @@
 """The pollutant band table: four exclusive upper bounds per item.
 
-The band table is a dimension of a handful of rows.  It is validated with a
-single Spark aggregation that returns one row (never the table itself), and
-the bounds of the six items become literals in the classification
-expressions, where Catalyst folds them as constants.
+The band table is validated with a single Spark aggregation that returns at
+most seven rows, never the table itself.  The bounds of the six items become
+literals in the classification expressions, where Catalyst folds them as
+constants.
 """
 
 from __future__ import annotations
@@ -36,45 +36,41 @@ class Bands:
         return cls(dict(DEFAULT_BOUNDS))
 
 
-# The band table is a dimension of a handful of rows; reading more than this many is an error, not a truncation.
-MAX_BAND_ROWS = 10_000
-
-
-def _item_key(name: str) -> str:
-    """Case-free key matching a band-table name to an item, 'PM2.5' read as 'PM2_5'."""
-    return name.upper().replace("PM2.5", "PM2_5")
-
-
 def load_bands(item_info: DataFrame) -> Bands:
     """Validate the band table and return the bounds of the six items.
 
     Fails with :class:`BandTableError` unless each item appears exactly once
     (names compared without case, 'PM2.5' read as 'PM2_5') and every row has
-    strictly ascending bounds.  Rows of other items are allowed.  The table is
-    read in one single-stage job capped at ``MAX_BAND_ROWS`` rows; a larger
-    table is rejected rather than cut.
+    strictly ascending bounds, none of them missing or NaN.  Rows of other items
+    are allowed, in any number: one aggregation returns a row per known item and
+    one for all others.
     """
-    rows = item_info.select("item_name", *BOUND_COLUMNS).limit(MAX_BAND_ROWS + 1).collect()
-    if len(rows) > MAX_BAND_ROWS:
-        raise BandTableError(f"band table has more than {MAX_BAND_ROWS} rows")
+    key = F.upper(F.replace(F.upper("item_name"), F.lit("PM2.5"), F.lit("PM2_5")))
+    bounds = [F.col(b).cast("double") for b in BOUND_COLUMNS]
+    ordered = ~F.isnan(bounds[-1])  # NaN sorts above every number, so it can only hide in the last bound
+    for low, high in zip(bounds, bounds[1:], strict=False):
+        ordered = ordered & (low < high)
+    groups = (
+        item_info.groupBy(F.when(key.isin(*ITEM_LABELS), key).alias("item"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(~F.coalesce(ordered, F.lit(False))).alias("unordered"),
+            *[F.max(b).alias(name) for b, name in zip(bounds, BOUND_COLUMNS, strict=True)],
+        )
+        .collect()
+    )
+    found = {row["item"]: row for row in groups}
     problems = []
-    unordered = 0
-    found: dict[str, list[tuple[float, float, float, float]]] = {label: [] for label in ITEM_LABELS}
-    for row in rows:
-        bounds = tuple(row[b] for b in BOUND_COLUMNS)
-        if any(b is None for b in bounds) or not (bounds[0] < bounds[1] < bounds[2] < bounds[3]):
-            unordered += 1
-        key = _item_key(row["item_name"] or "")
-        if key in found:
-            found[key].append(bounds)
+    unordered = sum(row["unordered"] for row in groups)
     if unordered:
         problems.append(f"{unordered} row(s) without good < normal < bad < very_bad")
     for label in ITEM_LABELS:
-        if len(found[label]) != 1:
-            problems.append(f"item {label} appears {len(found[label])} time(s), expected once")
+        times = found[label]["rows"] if label in found else 0
+        if times != 1:
+            problems.append(f"item {label} appears {times} time(s), expected once")
     if problems:
         raise BandTableError("invalid band table: " + "; ".join(problems))
-    return Bands({label: tuple(float(b) for b in found[label][0]) for label in ITEM_LABELS})
+    return Bands({label: tuple(found[label][b] for b in BOUND_COLUMNS) for label in ITEM_LABELS})
 
 
 def threshold_table(item_info: DataFrame) -> DataFrame:

@@ -116,9 +116,9 @@ def test_valid_readings_are_levels_zero_to_three(spark):
     assert valid.filter(F.col("item") == "SO2").count() == 0
 
 
-def test_band_table_over_the_cap_is_rejected_not_cut(spark):
-    from sensorstats.sources import bands as band_source
-
-    extra = [(100 + i, f"X{i}", "ppm", 1.0, 2.0, 3.0, 4.0) for i in range(band_source.MAX_BAND_ROWS)]
-    with pytest.raises(BandTableError, match="more than"):
-        _bands_with(spark, BAND_ROWS + extra)
+def test_large_band_tables_load_and_a_bad_row_anywhere_in_them_fails(spark):
+    extra = [(100 + i, f"X{i}", "ppm", 1.0, 2.0, 3.0, 4.0) for i in range(20_000)]
+    assert _bands_with(spark, BAND_ROWS + extra)["PM2_5"] == (15.0, 35.0, 75.0, 500.0)
+    for bad in ((1.0, 1.0, 3.0, 4.0), (1.0, 2.0, 3.0, float("nan")), (1.0, None, 3.0, 4.0)):
+        with pytest.raises(BandTableError, match="1 row"):
+            _bands_with(spark, BAND_ROWS + extra + [(99, "Y", "ppm", *bad)])
