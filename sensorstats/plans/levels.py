@@ -23,7 +23,7 @@ from sensorstats.sources import tables
 from sensorstats.sources.bands import item_names, threshold_table
 from sensorstats.sources.csv_files import read_result_csv, write_single_csv_per_value
 
-LEVEL_SHARE_FILE_SCHEMA = "item string, station bigint, latitude double, longitude double, level int, percentage double"
+LEVEL_SHARE_FILE_SCHEMA = "station bigint, latitude double, longitude double, level int, percentage double"
 
 
 def write_quality_table(quality: DataFrame, path: str) -> None:
@@ -100,7 +100,7 @@ def level_share_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     path = out_dir or fresh_output_dir(spark, "level-share")
     write_single_csv_per_value(level_share(spark, data_dir), "item", path, ITEM_LABELS)
-    return read_result_csv(spark, path, LEVEL_SHARE_FILE_SCHEMA).select(
+    return read_result_csv(spark, path, "item string, " + LEVEL_SHARE_FILE_SCHEMA).select(
         "item", STATION, LATITUDE, LONGITUDE, "level", "percentage"
     )
 
