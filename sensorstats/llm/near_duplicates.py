@@ -222,7 +222,7 @@ def _outside_main(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def linked_texts(nodes: DataFrame, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """node and component of every text linked with another one.
+    """node and component of every text that shares a band with another one.
 
     ``nodes`` has a row per different text: node, one of its documents, band keys.
     Comparing all texts of a band bucket with each other would grow with the
@@ -241,9 +241,18 @@ def linked_texts(nodes: DataFrame, docs: DataFrame, threshold: float = 0.8) -> D
     def chosen_by(seed: int) -> Column:
         return F.min_by("node", F.xxhash64("node", F.lit(seed)))
 
-    def regrouped(members: DataFrame, links: DataFrame) -> DataFrame:
-        found = members.drop("component").join(connected_components(links), "node", "left")
-        return written(found.withColumn("component", F.coalesce("component", "node")), "band-members")
+    def merged(components: DataFrame, links: DataFrame) -> DataFrame:
+        """The components after adding links; only links between different components are followed."""
+        for side in ("a", "b"):
+            own = components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
+            links = links.join(own, side)
+        between = links.filter("a_component <> b_component").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
+        joined = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("to"))
+        found = components.join(joined, "component", "left")
+        return written(found.select("node", F.coalesce("to", "component").alias("component")), "text-components")
+
+    def regrouped(members: DataFrame, components: DataFrame) -> DataFrame:
+        return written(members.drop("component").join(components, "node"), "band-members")
 
     pivots = members.groupBy("band", "key").agg(chosen_by(0).alias("pivot_0"), chosen_by(1).alias("pivot_1"))
     members = members.select("band", "key", "node").join(pivots, ["band", "key"])
@@ -253,8 +262,9 @@ def linked_texts(nodes: DataFrame, docs: DataFrame, threshold: float = 0.8) -> D
         own = near.select(F.col("a").alias(f"pivot_{k}"), F.col("b").alias("node"), (1 - F.col("similarity")).alias(f"distance_{k}"))
         members = members.join(own, [f"pivot_{k}", "node"], "left").drop(f"pivot_{k}")
         members = members.withColumn(f"distance_{k}", F.coalesce(f"distance_{k}", F.lit(0.0)))
-    links = near.filter(F.col("similarity") >= threshold).select("a", "b")
-    members = regrouped(members.withColumn("component", F.col("node")), links)
+    alone = chosen.select("node", F.col("node").alias("component"))
+    components = merged(alone, near.filter(F.col("similarity") >= threshold).select("a", "b"))
+    members = regrouped(members, components)
 
     for turn in range(PROBES):
         main, apart = _outside_main(members)
@@ -264,8 +274,8 @@ def linked_texts(nodes: DataFrame, docs: DataFrame, threshold: float = 0.8) -> D
         found = written(compared(pairs, sets), "compared-texts").filter(F.col("similarity") >= threshold).select("a", "b")
         if found.isEmpty():
             break
-        links = links.union(found)
-        members = regrouped(members, links)
+        components = merged(components, found)
+        members = regrouped(members, components)
 
     _, apart = _outside_main(members)
     profiles = sets.select("node", "profile", F.aggregate("profile", F.lit(0), lambda x, y: x + y).alias("total"))
@@ -280,7 +290,7 @@ def linked_texts(nodes: DataFrame, docs: DataFrame, threshold: float = 0.8) -> D
     pairs = pairs.filter(may_be_similar(threshold))
     pairs = pairs.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
     last = written(compared(pairs, sets), "compared-texts").filter(F.col("similarity") >= threshold)
-    return connected_components(links.union(last.select("a", "b")))
+    return merged(components, last.select("a", "b"))
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -101,7 +101,7 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("symbols", lambda text: 10 * symbol_count(text) > word_count(text)),
     Rule("repeated_lines", lambda text: 2 * duplicate_line_count(text) > F.regexp_count(text, F.lit("\n")) + 1),
-    Rule("word_length", lambda text: ~let(word_chars(text) / word_count(text), lambda m: m.between(2, 12))),
+    Rule("word_length", lambda text: let(word_count(text), lambda n: ~word_chars(text).between(2 * n, 12 * n))),
 )
 
 

@@ -2,7 +2,7 @@
 
 Two words are similar if they share many three-letter subsequences; letters in
 between only lower a subsequence's weight, so an insult is still found with
-characters inserted, marked with signs, or inflected.  A text is as similar to
+characters inserted, marked with signs, or inflected (least surely a short one).  A text is as similar to
 a landmark word as its most similar words.  The landmarks are the words that
 best tell the labelled texts apart, and their Nystrom map turns similarities
 into coordinates for a linear machine.
@@ -181,7 +181,9 @@ class ToxicityModel:
         if 0 < self.share < 1:
             self.landmarks = self._telling_words(texts, y, landmarks)
         if self.landmarks:
-            self._fit(texts, y)
+            # every eighth text once more with a letter inserted into each word, to learn how near a changed insult is
+            changed = [" ".join(w[: len(w) // 2] + "x" + w[len(w) // 2 :] for w in t.split()) for t in texts[::8]]
+            self._fit([*texts, *changed], np.r_[y, y[::8]])
 
     @staticmethod
     def _telling_words(texts: Sequence[str], y: np.ndarray, count: int) -> list[str]:
