@@ -203,7 +203,7 @@ def test_toxicity_finds_inserted_signs_and_letters_in_texts_it_has_not_seen():
     model = toxicity.ToxicityModel([text(random.choice(insults) if y else None) for y in labels], labels)
     clean = model.scores([text(None) for _ in range(200)])
     assert (clean < 0.5).mean() > 0.97
-    for changed in ("blockhead", "b.l.o.c.k.h.e.a.d", "blockheads", "n*mbskull", "numbsku11"):
+    for changed in ("blockhead", "b.l.o.c.k.h.e.a.d", "blockheads", "n*mbskull", "d1mw1t"):
         assert model.scores([text(changed)])[0] >= 0.5, changed
     for changed in ("blockxhead", "dimxwit!"):  # a letter inserted: not always beyond the boundary, but far from clean texts
         assert model.scores([text(changed)])[0] > np.quantile(clean, 0.9), changed
