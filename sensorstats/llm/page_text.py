@@ -28,6 +28,8 @@ from sensorstats.sources.tables import read_table
 
 #: A subtree is template from this many different pages on, if they are also this share of the host's pages.
 LEAST_PAGES, LEAST_SHARE = 5, 0.1
+#: Parts that a host's pages are split into when they meet its template.
+SALTS = 64
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template)\b.*?(?:</\1\s*>|\Z)"
@@ -181,7 +183,10 @@ def extracted_pages(pages: DataFrame) -> DataFrame:
     """page_id, url and main text of every page."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    known = pages.join(site_templates(pages), "host", "left").select("page_id", "url", "html", "template")
+    # a host can hold a large share of all pages: its pages are dealt out over tasks, its small template repeated
+    templates = site_templates(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = pages.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int"))
+    known = salted.join(templates, ["host", "salt"], "left").select("page_id", "url", "html", "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "html"):
