@@ -40,9 +40,15 @@ def write_quality_table(quality: DataFrame, path: str) -> None:
     ordered.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
-def read_quality_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a written quality table back with its 17 columns; ``schema`` also describes a table without rows."""
-    return spark.read.schema(StructType([*schema, StructField("year", IntegerType())])).parquet(path).select(*QUALITY_COLUMNS)
+def read_quality_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a written quality table back with its 17 columns.
+
+    A table written without rows has no file to take the columns from; pass its ``schema`` then.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema, StructField("year", IntegerType())]))
+    return reader.parquet(path).select(*QUALITY_COLUMNS)
 
 
 def quality_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
