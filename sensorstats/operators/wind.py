@@ -15,7 +15,7 @@ squares, which would cancel out for values that barely vary.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorstats.columns import HOURLY_PERIOD, ITEMS, QUALITY_COLUMNS, TIME, WIND_DIRECTION, WIND_NUMERIC_COLUMNS, WIND_SPEED
@@ -93,12 +93,16 @@ def pair_sums(quality: DataFrame, hourly: DataFrame, nulls: str = "zero", max_la
 
     keys = ["item", "lag_hours"]
     nr, nw = F.col("y_n").cast("double"), F.col("x_n").cast("double")
-    means = both.groupBy(*keys).agg(
-        (F.sum(nr * nw * F.col("x_mean")) / F.sum(nr * nw)).alias("mx"),
-        (F.sum(nr * nw * F.col("y_mean")) / F.sum(nr * nw)).alias("my"),
+    everything = Window.partitionBy(*keys)  # a row per hour with wind, however many readings there are
+    pairs = F.sum(nr * nw).over(everything)
+    centred = both.withColumns(
+        {
+            "mx": F.sum(nr * nw * F.col("x_mean")).over(everything) / pairs,
+            "my": F.sum(nr * nw * F.col("y_mean")).over(everything) / pairs,
+        }
     )
     dx, dy = F.col("x_mean") - F.col("mx"), F.col("y_mean") - F.col("my")
-    sums = both.join(F.broadcast(means), keys).groupBy(*keys)  # a row per item and lag
+    sums = centred.groupBy(*keys)
     return sums.agg(
         F.sum(F.col("y_n") * F.col("x_n")).alias("pairs"),
         F.first("mx").alias("mx"),
@@ -166,14 +170,14 @@ def _grouped_values(quality: DataFrame, hourly: DataFrame, key: Column, name: st
     """Count, mean and sum of squared deviations of each item over the pairs with each value of ``key``."""
     met = _readings_by_time(quality).join(_wind_counts(hourly, key, name), TIME)
     pairs = F.col("y_n") * F.col("winds")
-    means = met.groupBy("item", name).agg(
-        F.sum(pairs).alias("readings"), (F.sum(pairs * F.col("y_mean")) / F.sum(pairs)).alias("avg_value")
+    group = Window.partitionBy("item", name)  # a row per hour with wind, however many readings there are
+    total = F.sum(pairs).over(group)
+    centred = met.withColumns(
+        {"readings": total, "avg_value": F.sum(pairs * F.col("y_mean")).over(group) / total}
     )
     off = F.col("y_mean") - F.col("avg_value")
-    return (
-        met.join(means, ["item", name]).groupBy("item", name, "readings", "avg_value")
-        .agg(F.sum(F.col("winds") * F.col("y_dev") + pairs * off * off).alias("deviations"))
-    )
+    squares = F.sum(F.col("winds") * F.col("y_dev") + pairs * off * off)
+    return centred.groupBy("item", name, "readings", "avg_value").agg(squares.alias("deviations"))
 
 
 def speed_profile(quality: DataFrame, hourly: DataFrame) -> DataFrame:
