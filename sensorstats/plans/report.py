@@ -7,7 +7,7 @@ Run order, with each expensive input computed once:
 3. compute level shares from the written table and write one CSV folder per item;
 4. correlate mean wind speed with every item from the written table and the hourly wind rows.
 
-Returns one row per item with its correlation and where the outputs went.
+The tables can come from a data folder or from the three original CSV files.
 """
 
 from __future__ import annotations
@@ -18,28 +18,52 @@ from pyspark.sql import functions as F
 from sensorstats.columns import ITEM_LABELS
 from sensorstats.operators import levels as level_ops
 from sensorstats.operators import wind as wind_ops
+from sensorstats.operators.cleaning import quality_rows
 from sensorstats.plans import inputs
-from sensorstats.plans.levels import read_quality_table, write_quality_table
+from sensorstats.plans.levels import LEVEL_SHARE_FILE_SCHEMA, read_quality_table, write_quality_table
 from sensorstats.session import fresh_output_dir
 from sensorstats.sources import tables
-from sensorstats.sources.csv_files import write_single_csv_per_value
+from sensorstats.sources.bands import Bands, load_bands
+from sensorstats.sources.csv_files import read_result_csv, write_single_csv_per_value
+from sensorstats.sources.csv_inputs import read_bands_csv, read_measurements_csv, read_wind_csv
+
+
+def _written_report(cleaned: DataFrame, wind: DataFrame, root: str) -> DataFrame:
+    """Write the quality table and the level shares under ``root``; return each item's wind correlation."""
+    write_quality_table(cleaned, f"{root}/quality")
+    quality = read_quality_table(cleaned.sparkSession, f"{root}/quality", cleaned.schema)
+    write_single_csv_per_value(level_ops.level_share(quality), "item", f"{root}/level_share", ITEM_LABELS)
+    return wind_ops.correlation(quality, wind_ops.hourly_wind(wind), nulls="zero")
 
 
 def full_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole batch report and return one row per item with its wind correlation and output paths."""
     root = out_dir or fresh_output_dir(spark, "report")
-    quality_path = f"{root}/quality"
-    shares_path = f"{root}/level_share"
-    cleaned = inputs.quality(spark, data_dir)
-    write_quality_table(cleaned, quality_path)
-    quality = read_quality_table(spark, quality_path, cleaned.schema)
-    write_single_csv_per_value(level_ops.level_share(quality), "item", shares_path, ITEM_LABELS)
-    hourly = wind_ops.hourly_wind(tables.wind(spark, data_dir))
-    report = wind_ops.correlation(quality, hourly, nulls="zero")
+    report = _written_report(inputs.quality(spark, data_dir), tables.wind(spark, data_dir), root)
     return report.select(
         "item",
         "pairs",
         "correlation",
-        F.lit(quality_path).alias("quality_table"),
-        F.concat(F.lit(shares_path + "/item="), F.col("item")).alias("level_share_export"),
+        F.lit(f"{root}/quality").alias("quality_table"),
+        F.concat(F.lit(f"{root}/level_share/item="), F.col("item")).alias("level_share_export"),
     )
+
+
+def report_from_csv(
+    spark: SparkSession, measurements: str, wind: str, bands: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Run the batch report from the original CSV files and return the level shares with each item's wind correlation.
+
+    Without a band file the default bands apply.  A field that does not fit its
+    column fails the job: both inputs are stored as tables first, which parses
+    every field once.
+    """
+    root = out_dir or fresh_output_dir(spark, "csv-report")
+    known = load_bands(read_bands_csv(spark, bands)) if bands else Bands.default()
+    parsed = read_wind_csv(spark, wind)
+    parsed.write.parquet(f"{root}/wind")
+    stored = spark.read.schema(parsed.schema).parquet(f"{root}/wind")
+    report = _written_report(quality_rows(read_measurements_csv(spark, measurements), known), stored, root)
+    shares = read_result_csv(spark, f"{root}/level_share", "item string, " + LEVEL_SHARE_FILE_SCHEMA)
+    with_wind = shares.join(F.broadcast(report.select("item", "correlation")), "item", "left")  # six rows
+    return with_wind.select("item", "station", "latitude", "longitude", "level", "percentage", "correlation")

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from sensorstats.columns import ITEM_COLUMNS
 from sensorstats.functions.text import normalize_address, normalize_item_name
 
-# Landed timestamps: minutes, optionally with seconds.
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm[:ss]"
+# Landed timestamps: minutes, optionally with seconds and microseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm[:ss[.SSSSSS]]"
 
 MEASUREMENT_CSV_SCHEMA = (
     "measured_at timestamp_ntz, station bigint, address string, latitude double, longitude double, "

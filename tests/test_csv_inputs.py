@@ -31,7 +31,7 @@ WIND = [
 ]
 
 
-def _write(folder: str, name: str, lines: list[str], crlf: bool = False) -> str:
+def write_lines(folder: str, name: str, lines: list[str], crlf: bool = False) -> str:
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, name)
     with open(path, "w", newline="") as handle:
@@ -41,8 +41,8 @@ def _write(folder: str, name: str, lines: list[str], crlf: bool = False) -> str:
 
 def test_measurements_each_file_has_its_header(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "m")
-    _write(folder, "a.csv", MEASUREMENTS)
-    _write(folder, "b.csv", MEASUREMENTS[:2], crlf=True)
+    write_lines(folder, "a.csv", MEASUREMENTS)
+    write_lines(folder, "b.csv", MEASUREMENTS[:2], crlf=True)
     rows = sorted(read_measurements_csv(spark, folder).collect(), key=lambda r: (r["station"], r["measured_at"]))
     assert len(rows) == 3
     assert rows[0]["address"] == "1; Main St; Town" and rows[0]["measured_at"] == dt.datetime(2017, 1, 1)
@@ -52,7 +52,7 @@ def test_measurements_each_file_has_its_header(spark, scratch_dir):
 
 def test_bad_field_fails_or_is_dropped(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "bad")
-    _write(folder, "a.csv", MEASUREMENTS + ["2017-01-01 02:00,ST9,Plain,37.5,127.1,1,1,1,1,1,1"])
+    write_lines(folder, "a.csv", MEASUREMENTS + ["2017-01-01 02:00,ST9,Plain,37.5,127.1,1,1,1,1,1,1"])
     with pytest.raises(Exception):
         read_measurements_csv(spark, folder).collect()
     # count() alone parses no column, so malformed lines only show when fields are read.
@@ -60,8 +60,8 @@ def test_bad_field_fails_or_is_dropped(spark, scratch_dir):
 
 
 def test_bands_and_wind(spark, scratch_dir):
-    bands = _write(os.path.join(scratch_dir, "b"), "bands.csv", BANDS)
+    bands = write_lines(os.path.join(scratch_dir, "b"), "bands.csv", BANDS)
     assert load_bands(read_bands_csv(spark, bands))["PM2_5"] == (15.0, 35.0, 75.0, 500.0)
     assert "PM2_5" in {r["item_name"] for r in read_band_items_csv(spark, bands).collect()}
-    wind = read_wind_csv(spark, _write(os.path.join(scratch_dir, "w"), "wind.csv", WIND))
+    wind = read_wind_csv(spark, write_lines(os.path.join(scratch_dir, "w"), "wind.csv", WIND))
     assert wind.columns[0] == "measured_at" and wind.count() == 2

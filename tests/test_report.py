@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from sensorstats.plans import levels, report, wind
 from sensorstats.sources.csv_files import read_result_csv
 from tests.conftest import as_bag
+from tests.test_csv_inputs import BANDS, WIND, write_lines
 
 
 def test_full_report_matches_the_parts(spark, data_root, scratch_dir):
@@ -18,3 +21,21 @@ def test_full_report_matches_the_parts(spark, data_root, scratch_dir):
     shares = exported.select("item", "station", "latitude", "longitude", "level", "percentage")
     assert as_bag(shares.collect()) == as_bag(levels.level_share(spark, data_dir).collect())
     assert {r["level_share_export"].rsplit("=", 1)[1] for r in out} == {"SO2", "NO2", "O3", "CO", "PM10", "PM2_5"}
+
+
+def test_report_from_csv_files_with_and_without_bands(spark, scratch_dir):
+    # Made-up files: two stations, PM10 20 and 40 at one of them, wind speeds 1 and 3.
+    header = "date,station,address,latitude,longitude,SO2,NO2,O3,CO,PM10,PM2_5"
+    lines = [header, "2017-01-01 00:00,1,A,37.5,127,,,,,20,", "2017-01-01 01:00,1,A,37.5,127,,,,,40,", "2017-01-01 01:00,2,B,37.6,127,,,,,-1,"]
+    measurements = write_lines(f"{scratch_dir}/csv-m", "m.csv", lines)
+    winds = write_lines(f"{scratch_dir}/csv-w", "w.csv", [*WIND[:2], "a,2017-01-01 01:00,H,0,3,10,4"])
+    bands = write_lines(f"{scratch_dir}/csv-b", "b.csv", [line.replace("PM10,ug/m3,30", "PM10,ug/m3,50") for line in BANDS])
+    default = report.report_from_csv(spark, measurements, winds).collect()
+    assert sorted(r[:6] for r in default) == [("PM10", 1, 37.5, 127.0, 0, 0.5), ("PM10", 1, 37.5, 127.0, 1, 0.5)]
+    # pairs (1, 20), (3, 40), (3, 0): the missing value counts as zero
+    assert [r["correlation"] for r in default] == pytest.approx([0.0, 0.0], abs=1e-12)
+    wider = report.report_from_csv(spark, measurements, winds, bands, out_dir=f"{scratch_dir}/csv-report").collect()
+    assert [r[:6] for r in wider] == [("PM10", 1, 37.5, 127.0, 0, 1.0)]
+    broken = write_lines(f"{scratch_dir}/csv-x", "w.csv", [*WIND, "a,2017-01-01 02:00,H,0,1,10,strong"])
+    with pytest.raises(Exception, match="(?i)malformed|strong"):
+        report.report_from_csv(spark, measurements, broken)
