@@ -15,7 +15,8 @@ a class is everything linked directly or through others.
 Words are runs of letters and digits in any case.  Equal texts are one node of
 the graph, however many documents hold them.  Texts of fewer than five words
 have one shingle; texts without words, and documents without a text, are linked
-only with exact copies and with nothing, respectively.
+only with exact copies and with nothing, respectively.  Documents without an id take
+part as exact copies of others; their own class has no id either.
 """
 
 from __future__ import annotations
@@ -310,15 +311,18 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without near duplicates: of each class the one with the smallest doc_id stays.
 
-    Where several rows share that doc_id, one row of each of its texts stays.
+    Where several rows share that doc_id, one row of each of its texts stays; so
+    does one row of each text that only documents without an id hold.
     """
     classes = duplicate_classes(docs, threshold)
-    kept = classes.filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    kept = classes.filter("doc_id <=> class_id").select("doc_id", "node").distinct()
+    node = F.when(docs["text"].isNotNull(), F.xxhash64(docs["text"]))
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & node.eqNullSafe(kept["node"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate documents that every document belongs to, with its size."""
     classes = duplicate_classes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    return classes.select("doc_id", "class_id").join(sizes, "class_id").select("doc_id", "class_id", "class_size")
+    sizes = classes.groupBy(F.col("class_id").alias("sized_id")).agg(F.count(F.lit(1)).alias("class_size"))
+    return classes.join(sizes, F.expr("class_id <=> sized_id")).select("doc_id", "class_id", "class_size")

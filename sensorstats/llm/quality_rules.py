@@ -105,10 +105,13 @@ STYLE_RULES = (
 )
 
 
-def cheapest_first(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 300) -> list[Rule]:
-    """``rules`` ordered by rejections per second, measured on ``sample_rows`` documents."""
+def cheapest_first(
+    docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 300, longest: int = 50_000
+) -> list[Rule]:
+    """``rules`` ordered by rejections per second, measured on ``sample_rows`` documents of up to ``longest`` characters."""
     spark = docs.sparkSession
-    rows = [(r[0],) for r in docs.select(whole_text(text)).take(sample_rows)]
+    sampled = docs.select(whole_text(text).alias("text")).filter(F.length("text") <= longest)
+    rows = [(r[0],) for r in sampled.take(sample_rows)]
     if not rows:
         return list(rules)
     sample = spark.createDataFrame(rows, "text string").coalesce(1)

@@ -116,6 +116,17 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_duplicates.one_of_each_class(docs).count() == len(first)
 
 
+def test_documents_without_an_id_are_kept_unless_copies(spark, tmp_path):
+    # made-up rows: an exact copy without an id, a text of its own without an id, and missing texts
+    rows = [(1, "one two three four five six"), (None, "one two three four five six"), (None, "words of its own, all new"), (None, None), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = near_duplicates.one_of_each_class(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], *rows[2:]])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    classes = near_duplicates.near_duplicate_classes(spark, str(tmp_path)).collect()
+    assert Counter(map(tuple, classes)) == Counter([(1, 1, 2), (None, 1, 2), (None, None, 2), (None, None, 2), (2, 2, 1)])
+
+
 def test_licenses_survive_edits_and_differ_by_name(spark):
     scanner = licenses.LicenseScanner(licenses.TEMPLATES)
     mit = dict(licenses.TEMPLATES[:1])["MIT"].replace("free of charge", "gratis").replace("publish, ", "")
