@@ -2,9 +2,11 @@
 
 A text is the weighted set of its five-word shingles.  For sampling, a shingle
 weighs its count times its inverse document frequency, so that passages
-many texts share seldom bring texts together.  Improved consistent weighted
+many texts share bring texts together less often.  Improved consistent weighted
 sampling draws shingles such that two texts draw the same one with a
-probability equal to their weighted Jaccard similarity.
+probability equal to their weighted Jaccard similarity.  The frequency weights
+stay between 1 and ``RAREST``: however many copies a text has, another one of
+similarity 0.8 shares a band with it with a probability of 99% or more.
 
 Texts that agree in a whole band of samples are compared by the weighted Jaccard
 similarity of their shingle counts.  Document frequencies play no part in it:
@@ -35,6 +37,9 @@ from sensorstats.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 14, 5
+#: Weight of the rarest shingles; the most common ones weigh 1.  A pair that shares 0.8 of its shingles agrees in a
+#: sample with a probability of 0.8 / (0.8 + 0.2 * RAREST) at least, hence in one of the bands with 0.99.
+RAREST = 1.15
 #: Rounds in which texts outside a bucket's largest component try four texts inside it.
 PROBES = 2
 #: Cells of the shingle counts that bound the similarity of two texts from above.
@@ -98,7 +103,7 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every hash cell, counted over all documents: a table of fixed size."""
+    """Inverse document frequency of every hash cell, scaled to 1 to RAREST: a table of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, documents = np.zeros(CELLS, np.int64), 0
@@ -115,7 +120,8 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     total = found.loc[found["cell"] < 0, "n"].sum()
     frequency = np.ones(CELLS)
     frequency[known["cell"]] = known["n"]
-    return np.log1p(total / frequency).astype(np.float32)
+    rarity = np.log1p(total / frequency)
+    return (1 + (RAREST - 1) * rarity / max(rarity.max(), 1e-9)).astype(np.float32)
 
 
 def band_keys(texts: Sequence[str], weights: np.ndarray) -> np.ndarray:

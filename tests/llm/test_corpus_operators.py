@@ -116,6 +116,36 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_duplicates.one_of_each_class(docs).count() == len(first)
 
 
+def test_copies_in_a_group_of_a_third_of_all_texts_share_a_band(spark):
+    rng = random.Random(5)
+    groups, serial = [], 0
+    for g in range(3):
+        words = [f"g{g}w{i}" for i in range(454)]
+        group = [words]
+        for _ in range(700):
+            copy = list(words)
+            for at in range(rng.randrange(5, 40), 450, 45):
+                copy[at], serial = f"new{serial}", serial + 1
+            group.append(copy)
+        groups.append([" ".join(w) for w in group])
+    docs = spark.createDataFrame([(t,) for group in groups for t in group], "text string")
+    weights = near_duplicates.shingle_weights(docs)
+
+    def counted(text: str) -> Counter:
+        words = text.split()
+        return Counter(zip(*[words[i:] for i in range(5)], strict=False))
+
+    pairs = found = 0
+    for group in groups:
+        keys, original = near_duplicates.band_keys(group, weights)[:, 1:], counted(group[0])
+        for text, own in zip(group[1:], keys[1:], strict=True):
+            other = counted(text)
+            if (original & other).total() >= 0.8 * (original | other).total():
+                pairs, found = pairs + 1, found + bool((own == keys[0]).any())
+    assert pairs > 1000
+    assert found >= 0.99 * pairs
+
+
 def test_documents_without_an_id_are_kept_unless_copies(spark, tmp_path):
     # made-up rows: an exact copy without an id, a text of its own without an id, and missing texts
     rows = [(1, "one two three four five six"), (None, "one two three four five six"), (None, "words of its own, all new"), (None, None), (2, None)]
