@@ -218,6 +218,18 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert (small > 1).mean() < 0.1
 
 
+def test_large_groups_that_fit_into_a_shard_stay_whole(spark):
+    # of 20000 rows, a shard holds 1250: groups of 1000, 600, 400 and 200 rows, pairs, and one of 3000 that must be split
+    sizes = [3000, 1000, 1000, 600, 400, 200, *[2] * 6900]
+    groups = [g for g, size in enumerate(sizes) for _ in range(size)]
+    docs = spark.createDataFrame(list(enumerate(groups)), "doc_id bigint, `group` bigint")
+    placed = sharding.balanced_shards(docs).toPandas()
+    assert len(placed) == 20000 and set(placed.groupby("shard").size()) == {1250}
+    shards = placed.groupby("group")["shard"].nunique()
+    assert list(shards[:6]) == [3, 1, 1, 1, 1, 1]
+    assert (shards[6:] > 1).sum() <= 15  # one at each cut
+
+
 def test_search_matches_brute_force_with_ties_and_unusable_vectors(spark):
     values = np.random.default_rng(2).integers(-3, 4, (300, 4)) / 64
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(values)]
