@@ -47,6 +47,9 @@ PROFILE = 192
 #: Document frequencies are counted in this many hash cells, whatever the size of the corpus.
 CELLS = 1 << 18
 
+#: Characters sketched at a time: the working arrays take about 50 bytes for each.
+SLICE = 1_000_000
+
 _HASH_BITS = 50
 _U = np.uint64
 _PRIME, _MIX = _U(0x100000001B3), _U(0x9E3779B97F4A7C15)
@@ -107,7 +110,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, documents = np.zeros(CELLS, np.int64), 0
-        for _, texts in text_slices(batches):
+        for _, texts in text_slices(batches, chars=SLICE):
             cells += np.bincount(_cell(shingles(texts)[1]), minlength=CELLS)
             documents += len(texts)
         used = np.flatnonzero(cells)
@@ -152,7 +155,7 @@ def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, chars=SLICE):
             keys = band_keys(texts, shared.value)
             lengths = np.zeros(len(texts), np.int64)
             lengths[keys[:, 0]] = BANDS
@@ -165,25 +168,31 @@ def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def weighted_sets(docs: DataFrame) -> DataFrame:
-    """node, its text's shingles and their counts as packed arrays, and the counts summed in PROFILE cells."""
+    """node, its text's shingles as a packed sorted array, and their counts summed in PROFILE cells.
+
+    A shingle's second and further occurrences are elements of their own, so the
+    common part of two arrays has the size that weighted Jaccard similarity asks for.
+    Elements are 32-bit hashes: texts of 20,000 words share one by chance in ten pairs.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, chars=SLICE):
             text, hashes, counts = shingles(texts)
-            counts = counts.astype(np.float32)
-            cut = np.searchsorted(text, np.arange(len(texts) + 1))
-            parts = [slice(a, b) for a, b in zip(cut, cut[1:], strict=False)]
             cells = text * PROFILE + (hashes % _U(PROFILE)).astype(np.int64)
             profile = np.bincount(cells, counts, minlength=len(texts) * PROFILE).astype(np.int32)
+            occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            elements = _mixed(np.repeat(hashes, counts) + (occurrence.astype(np.uint64) << _U(_HASH_BITS))) >> _U(32)
+            owner = np.repeat(text, counts)
+            elements = np.sort(owner.astype(np.uint64) << _U(32) | elements).astype(np.uint32)
+            ends = 4 * np.searchsorted(owner, np.arange(len(texts) + 1))
             columns = [
                 rows.column("node"),
-                pa.array([hashes[p].tobytes() for p in parts]),
-                pa.array([counts[p].tobytes() for p in parts]),
+                pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(elements)]),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * PROFILE), pa.array(profile)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "hashes", "weights", "profile"])
+            yield pa.RecordBatch.from_arrays(columns, ["node", "elements", "profile"])
 
-    return docs.select("node", "text").mapInArrow(pack, "node long, hashes binary, weights binary, profile array<int>")
+    return docs.select("node", "text").mapInArrow(pack, "node long, elements binary, profile array<int>")
 
 
 def may_be_similar(threshold: float) -> Column:
@@ -193,15 +202,21 @@ def may_be_similar(threshold: float) -> Column:
     return (low >= threshold * high - 1e-6) & (shared * (1 + threshold) >= (low + high) * threshold - 1e-6)
 
 
-def similarity(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
-    """Weighted Jaccard similarity of two packed sets."""
-    (x, y), (u, v) = ((np.frombuffer(h, np.uint64), np.frombuffer(w, np.float32)) for h, w in (a, b))
-    if not len(x) or not len(u):
+def unpacked(column: pa.Array) -> Iterator[np.ndarray]:
+    """The packed arrays of a batch, in place."""
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1] // 4
+    elements = np.frombuffer(data, np.uint32) if data else np.empty(0, np.uint32)
+    return (elements[i:j] for i, j in zip(ends, ends[1:], strict=False))
+
+
+def similarity(x: np.ndarray, y: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two sets of elements."""
+    if not len(x) or not len(y):
         return 0.0
-    at = np.minimum(np.searchsorted(u, x), len(u) - 1)
-    common = u[at] == x
-    shared = float(np.minimum(y[common], v[at[common]]).sum())
-    return shared / (float(y.sum()) + float(v.sum()) - shared)
+    small, large = (x, y) if len(x) < len(y) else (y, x)
+    shared = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
+    return shared / (len(x) + len(y) - shared)
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -209,15 +224,13 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            columns = [rows.column(i).to_pylist() for i in range(2, 6)]
-            found = [similarity((p, q), (r, s)) for p, q, r, s in zip(*columns, strict=True)]
+            found = [similarity(x, y) for x, y in zip(unpacked(rows.column(2)), unpacked(rows.column(3)), strict=True)]
             yield pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
     joined = pairs.select("a", "b").distinct()
     for side in ("a", "b"):
-        own = sets.select(F.col("node").alias(side), F.col("hashes").alias(f"{side}_hashes"), F.col("weights").alias(f"{side}_weights"))
-        joined = joined.join(own, side)
-    rows = joined.select("a", "b", "a_hashes", "a_weights", "b_hashes", "b_weights")
+        joined = joined.join(sets.select(F.col("node").alias(side), F.col("elements").alias(f"{side}_elements")), side)
+    rows = joined.select("a", "b", "a_elements", "b_elements")
     return rows.mapInArrow(compare, "a long, b long, similarity double")
 
 

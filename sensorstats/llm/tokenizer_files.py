@@ -31,13 +31,15 @@ def byte_chars() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Parts of each batch with about SLICE_CHARS characters (one row at least) and their texts, missing ones empty."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", chars: int = SLICE_CHARS
+) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Parts of each batch with about ``chars`` characters (one row at least) and their texts, missing ones empty."""
     for batch in batches:
         texts = [t or "" for t in batch.column(column).to_pylist()]
         start, size = 0, 0
         for i, text in enumerate(texts):
-            if size and size + len(text) > SLICE_CHARS:
+            if size and size + len(text) > chars:
                 yield batch.slice(start, i - start), texts[start:i]
                 start, size = i, 0
             size += len(text) + 1
