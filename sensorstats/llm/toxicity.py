@@ -2,33 +2,39 @@
 
 Two words are similar if they share many three-letter subsequences; letters in
 between only lower a subsequence's weight, so an insult is still found with
-characters inserted, marked with signs, or inflected (least surely a short one).  A text is as similar to
-a landmark word as its most similar words.  The landmarks are the words that
-best tell the labelled texts apart, and their Nystrom map turns similarities
+characters inserted, marked with signs, or inflected (least surely a short one).  An
+insult spelt with spaces between its letters is read as one word too.  A text is as
+similar to a landmark word as its most similar words.  The landmarks are the words
+that best tell the labelled texts apart, and their Nystrom map turns similarities
 into coordinates for a linear machine.
 
-The machine is fitted on the driver to a bounded number of labelled texts;
-every text is scored whole.  Missing and empty texts match no landmark and get
-the score of such a text.  Without labels of both kinds every score is the
-share of toxic labels.
+The machine is fitted to a bounded number of labelled texts, each read whole: tasks
+count their words and compute their similarities, and the driver gets only the most
+telling words and one row of similarities per text.  Every text is scored whole.
+Missing and empty texts match no landmark and get the score of such a text.  Without
+labels of both kinds every score is the share of toxic labels.
+
+Letters outside the Latin script share four codes, so changed insults in other
+scripts are told apart poorly.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorstats.llm.common import written
 from sensorstats.llm.tokenizer_files import text_slices
 from sensorstats.sources.tables import read_table
 
-#: Labelled texts to learn from, of each kind at most; longer texts are left out of the fit.
-TEXTS_PER_LABEL, LONGEST_TEXT = 1500, 20_000
+#: Labelled texts to learn from, of each kind at most.
+TEXTS_PER_LABEL = 1500
 LANDMARKS = 96
 #: Similarities up to here count as none.
 FLOOR = 0.5
@@ -36,10 +42,15 @@ FLOOR = 0.5
 ALIKE = 0.85
 #: Offsets of a subsequence's second and third letter, and its weight: 0.7 for each letter skipped.
 SUBSEQUENCES = tuple((a, b, 0.7 ** (b - 2)) for b in (2, 3, 4) for a in range(1, b))
-#: Words a worker keeps before it starts afresh.
-KEPT = 500_000
+#: Words a task keeps before it starts afresh.
+KEPT = 100_000
 _BLOCK = 2000
 
+#: Three or more single letters in a row, set apart by white space.
+_SPACED = re.compile(r"(?<!\S)[^\W\d_](?:\s+[^\W\d_]){2,}(?![^\s.,;:!?])")
+#: Letters of such a row that are read as one word, and the step from one word to the next.
+SPACED_WORD, SPACED_STEP = 12, 4
+
 #: Signs read as the letter they resemble.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "ß": "s"}
 
@@ -129,6 +140,18 @@ class Landmarks:
         return out
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case, with those spelt letter by letter joined as well."""
+    text = text.lower()
+    words = text.split()
+    for row in _SPACED.finditer(text):
+        joined = "".join(row[0].split())
+        last = max(1, len(joined) - SPACED_WORD + SPACED_STEP)
+        parts = [joined[i : i + SPACED_WORD] for i in range(0, last, SPACED_STEP)]
+        words += [part[i:j] for part in parts for i in (0, 1) for j in (None, -1)]  # "a" or "I" may stand next to it
+    return words
+
+
 class TextSimilarities:
     """Each text's highest similarity to every landmark, then the mean of its three highest.
 
@@ -149,7 +172,7 @@ class TextSimilarities:
             self._forget()
         numbers, known, documents = self._numbers, len(self._numbers), []
         for text in texts:
-            words = text.lower().split()
+            words = words_of(text)
             for word in set(words).difference(numbers):
                 numbers[word] = len(numbers)
             documents.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
@@ -171,50 +194,22 @@ class TextSimilarities:
 
 
 class ToxicityModel:
-    """A fitted machine: landmarks, their weights and an offset."""
-
-    def __init__(self, texts: Sequence[str], toxic: Sequence[int], landmarks: int = LANDMARKS) -> None:
-        y = np.where(np.asarray(toxic, int) > 0, 1.0, -1.0)
-        self.share = float((y > 0).mean()) if len(y) else 0.0
-        self.landmarks: list[str] = []
-        self._similarities: TextSimilarities | None = None
-        if 0 < self.share < 1:
-            self.landmarks = self._telling_words(texts, y, landmarks)
+    """A fitted machine: landmarks, their weights and an offset.
+
+    ``near`` holds a row of similarities to the landmarks for every labelled text, ``toxic`` their labels.
+    """
+
+    def __init__(self, landmarks: Sequence[str], near: np.ndarray, toxic: np.ndarray, share: float) -> None:
+        self.landmarks, self.share = list(landmarks), share
         if self.landmarks:
-            # every eighth text once more with a letter inserted into each word, to learn how near a changed insult is
-            changed = [" ".join(w[: len(w) // 2] + "x" + w[len(w) // 2 :] for w in t.split()) for t in texts[::8]]
-            self._fit([*texts, *changed], np.r_[y, y[::8]])
+            self._fit(near, np.where(toxic, 1.0, -1.0))
 
-    @staticmethod
-    def _telling_words(texts: Sequence[str], y: np.ndarray, count: int) -> list[str]:
-        """Words whose document frequency differs most between toxic and other texts, in standard deviations."""
-        with_word = {1.0: Counter(), -1.0: Counter()}
-        for text, label in zip(texts, y, strict=True):
-            with_word[label].update({w.strip(".,;:!?") for w in text.lower().split() if len(w) < 40})
-        n1, n0 = (y > 0).sum(), (y < 0).sum()
-
-        def telling(word: str) -> float:
-            a, b = with_word[1.0][word], with_word[-1.0][word]
-            p = (a + b + 1) / (n1 + n0 + 2)
-            return (a / n1 - b / n0) / np.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))
-
-        words = [w for w in with_word[1.0] if len(spelled([w])[0]) > 3]
-        words = sorted(words, key=lambda w: (-telling(w), w))[: 5 * count]
-        alike = Landmarks(words).matrix(words) + FLOOR
-        chosen: list[int] = []
-        for i in range(len(words)):
-            if len(chosen) < count and not (chosen and alike[i, chosen].max() > ALIKE):
-                chosen.append(i)
-        return [words[i] for i in chosen]
-
-    def _fit(self, texts: Sequence[str], y: np.ndarray) -> None:
+    def _fit(self, near: np.ndarray, y: np.ndarray) -> None:
         """Squared hinge loss by Newton steps over the texts inside the margin, both labels weighing the same."""
         kernel = Landmarks(self.landmarks).matrix(self.landmarks)
         values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
         keep = values > 1e-3 * values.max()
         nystrom = np.kron(np.eye(2), vectors[:, keep] / np.sqrt(values[keep]))
-        known = TextSimilarities(self.landmarks)
-        near = np.concatenate([known.of(texts[i : i + 200]) for i in range(0, len(texts), 200)])
         x = np.c_[near @ nystrom, np.ones(len(y))]
         cost = np.where(y > 0, 1 / (y > 0).sum(), 1 / (y < 0).sum()) * len(y) / 2
         ridge = np.eye(x.shape[1])
@@ -229,15 +224,11 @@ class ToxicityModel:
             w = new
         self._weights, self._offset = nystrom @ w[:-1], w[-1]
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_similarities": None}  # each worker remembers its own words
-
-    def scores(self, texts: Sequence[str]) -> np.ndarray:
-        """Between 0 and 1; 0.5 is the machine's boundary."""
+    def scores(self, texts: Sequence[str], known: TextSimilarities | None = None) -> np.ndarray:
+        """Between 0 and 1; 0.5 is the machine's boundary.  ``known`` remembers words from call to call."""
         if not self.landmarks:
             return np.full(len(texts), self.share)
-        self._similarities = self._similarities or TextSimilarities(self.landmarks)
-        margin = self._similarities.of(texts) @ self._weights + self._offset
+        margin = (known or TextSimilarities(self.landmarks)).of(texts) @ self._weights + self._offset
         return 1 / (1 + np.exp(-np.clip(4 * margin, -50, 50)))
 
 
@@ -246,42 +237,91 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def fitted_model(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
-    """Fit to at most ``per_label`` labelled texts of each kind, chosen by a hash of their ids."""
-    known = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64("doc_id")
-    chosen = [known.filter(kind).orderBy(order, "doc_id").limit(per_label) for kind in ("toxic > 0", "toxic <= 0")]
-    texts = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # two numbers for 2 * per_label rows at most
-        .filter(F.length("text") <= LONGEST_TEXT)
-        .orderBy("doc_id", "text")
-    )
-    rows = texts.select("text", "toxic").collect()
-    return ToxicityModel([r[0] for r in rows], [r[1] for r in rows])
-
-
-def _with_scores(docs: DataFrame, model: ToxicityModel, finish: Callable, schema: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # a hundred words and as many weights
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            yield finish(rows, shared.value.scores(texts))
-
-    return docs.mapInArrow(score, schema)
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """doc_id, text and toxic of at most ``per_label`` labelled texts of each kind, chosen by a hash of their ids."""
+    known = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    chosen = [known.filter(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for kind in ("toxic", "NOT toxic")]
+    texts = docs.select("doc_id", "text").filter("text IS NOT NULL")
+    return written(texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "labelled-texts")  # 2 * per_label rows at most
+
+
+def telling_words(texts: DataFrame, toxic: int, clean: int, count: int) -> list[str]:
+    """Words whose document frequency differs most between toxic and other texts, in standard deviations."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, own in text_slices(batches):
+            for text, label in zip(own, rows.column("toxic"), strict=True):
+                found = sorted({w.strip(".,;:!?") for w in text.lower().split() if len(w) < 40})
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.repeat(label, len(found))], ["word", "toxic"])
+
+    counts = texts.select("text", "toxic").mapInArrow(words, "word string, toxic boolean").groupBy("word")
+    counts = counts.agg(F.count_if("toxic").alias("a"), F.count_if(~F.col("toxic")).alias("b")).filter("a > 0")
+    share = (F.col("a") + F.col("b") + 1) / F.lit(toxic + clean + 2)
+    telling = (F.col("a") / toxic - F.col("b") / clean) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    # short words have too few subsequences; there is room to leave them out
+    best = [r[0] for r in counts.orderBy(telling.desc(), "word").limit(10 * count).select("word").collect()]
+    best = [w for w in best if len(spelled([w])[0]) > 3][: 5 * count]
+    alike = Landmarks(best).matrix(best) + FLOOR if best else np.empty((0, 0))
+    chosen: list[int] = []
+    for i in range(len(best)):
+        if len(chosen) < count and not (chosen and alike[i, chosen].max() > ALIKE):
+            chosen.append(i)
+    return [best[i] for i in chosen]
+
+
+def changed(text: str) -> str:
+    """The text with a letter inserted into each word, to learn how near a changed insult is."""
+    return " ".join(w[: len(w) // 2] + "x" + w[len(w) // 2 :] for w in text.split())
+
+
+def fitted_model(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL, landmarks: int = LANDMARKS) -> ToxicityModel:
+    """Fit to at most ``per_label`` labelled texts of each kind, and to a changed copy of every fourth."""
+    texts = labelled_texts(docs, labels, per_label)
+    sizes = dict(texts.groupBy("toxic").count().collect())
+    toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
+    share = toxic / max(1, toxic + clean)
+    words = telling_words(texts, toxic, clean, landmarks) if toxic and clean else []
+    if not words:
+        return ToxicityModel([], np.empty((0, 0)), np.empty(0), share)
+
+    def similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = TextSimilarities(words)
+        for rows, own in text_slices(batches):
+            near = known.of([changed(t) if c else t for t, c in zip(own, rows.column("changed").to_pylist(), strict=True)])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * near.shape[1]), pa.array(near.ravel()))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:3], lists], ["doc_id", "changed", "toxic", "near"])
+
+    fourth = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    copies = F.explode(F.when(fourth, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = texts.select("doc_id", copies.alias("changed"), "toxic", "text")
+    found = rows.mapInArrow(similarities, f"doc_id {kind}, changed boolean, toxic boolean, near array<float>").toPandas()
+    found = found.sort_values(["doc_id", "changed"], kind="stable")  # the same sums in every run
+    return ToxicityModel(words, np.stack(found["near"].to_list()), found["toxic"].to_numpy(bool), share)
+
+
+def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
+    """The model's score of every text.  Only the texts travel to Python workers."""
+    shared = spark.sparkContext.broadcast(model)  # a hundred words and as many weights
+
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = TextSimilarities(shared.value.landmarks)
+        for column in columns:
+            batch = pa.RecordBatch.from_arrays([column], ["text"])
+            parts = [shared.value.scores(texts, known) for _, texts in text_slices(iter([batch]))]
+            yield pa.array(np.concatenate([*parts, np.empty(0)]))
+
+    return score(F.col(text))
 
 
 def civil_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that the model does not find toxic, with all their columns."""
-    return _with_scores(docs, model, lambda rows, scores: rows.filter(pa.array(scores < 0.5)), docs.schema)
+    return docs.filter(toxicity_score(docs.sparkSession, model) < 0.5)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, and which documents the fit has not seen."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-
-    def finish(rows: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
-
-    scored = _with_scores(docs.select("doc_id", "text"), fitted_model(docs, labels), finish, "doc_id long, score double")
+    scored = docs.select("doc_id", toxicity_score(spark, fitted_model(docs, labels)).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -116,6 +116,28 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_duplicates.one_of_each_class(docs).count() == len(first)
 
 
+def test_classes_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(25):
+        base = [f"w{rng.randrange(5000)}" for _ in range(rng.choice([8, 60, 200]))]
+        for edits in (0, 1, 2, 4, 7, 12):
+            copy = list(base)
+            for at in rng.sample(range(len(copy)), min(edits, len(copy))):
+                copy[at] = f"new{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    sets = [Counter(zip(*[t.split()[i:] for i in range(5)], strict=False)) for t in texts]
+    want = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if (a & b).total() >= 0.8 * (a | b).total():
+                low, high = sorted((want[i], want[j]))
+                want = [low if x == high else x for x in want]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert classes == dict(enumerate(want)) and len(set(want)) < len(texts) - 25
+
+
 def test_copies_in_a_group_of_a_third_of_all_texts_share_a_band(spark):
     rng = random.Random(5)
     groups, serial = [], 0
@@ -243,20 +265,44 @@ def test_search_matches_brute_force_with_ties_and_unusable_vectors(spark):
         assert [(-r["score"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == want
 
 
-def test_toxicity_finds_inserted_signs_and_letters_in_texts_it_has_not_seen():
-    random.seed(9)
-    plain = ["".join(random.choices("aeioulnrst", k=random.randint(3, 9))) for _ in range(400)]
+@pytest.fixture(scope="module")
+def insult_model(spark):
+    """A model learned from made-up texts, half of which hold an invented list of insults, and the maker of such texts."""
+    rng = random.Random(9)
+    plain = ["".join(rng.choices("aeioulnrst", k=rng.randint(3, 9))) for _ in range(400)]
     insults = ["blockhead", "dimwit", "numbskull"]
 
     def text(insult: str | None) -> str:
-        words = random.choices(plain, k=40)
+        words = rng.choices(plain, k=40)
         return " ".join([*words[:20], insult, *words[20:]] if insult else words)
 
-    labels = [i % 2 for i in range(600)]
-    model = toxicity.ToxicityModel([text(random.choice(insults) if y else None) for y in labels], labels)
+    rows = [(i, text(rng.choice(insults) if i % 2 else None)) for i in range(750)]
+    docs = spark.createDataFrame([*rows, (750, None), (None, "x")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(751)], "doc_id bigint, toxic int")
+    return toxicity.fitted_model(docs, labels), text
+
+
+def test_toxicity_finds_changed_insults_in_texts_it_has_not_seen(insult_model):
+    model, text = insult_model
     clean = model.scores([text(None) for _ in range(200)])
     assert (clean < 0.5).mean() > 0.97
-    for changed in ("blockhead", "b.l.o.c.k.h.e.a.d", "blockheads", "n*mbskull", "d1mw1t"):
+    for changed in ("blockhead", "b.l.o.c.k.h.e.a.d", "blockheads", "n*mbskull", "d1mw1t", "b l o c k h e a d", "a d i m w i t"):
         assert model.scores([text(changed)])[0] >= 0.5, changed
     for changed in ("blockxhead", "dimxwit!"):  # a letter inserted: not always beyond the boundary, but far from clean texts
         assert model.scores([text(changed)])[0] > np.quantile(clean, 0.9), changed
+
+
+def test_single_letters_in_clean_texts_are_no_insults(insult_model):
+    model, text = insult_model
+    rows = ["a b c d e f g h i j k l m", "x y z", "i o u a e", "n = a + b - c", "p q r s t u v w x y z a b c d"]
+    assert (model.scores([text(row) for row in rows]) < 0.5).all()
+
+
+def test_long_labelled_texts_are_learned_from(spark):
+    # made-up texts: the toxic ones hold the insult behind 30,000 characters
+    rows = [(i, ("word " * 6000 if i % 2 else "word ") + ("blockhead" if i % 2 else "friend")) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = toxicity.fitted_model(docs, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id bigint, toxic int"))
+    assert "blockhead" in model.landmarks
+    scores = model.scores(["you blockhead", "you friend", ""])
+    assert scores[0] >= 0.5 > scores[1:].max()
