@@ -21,7 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-PLAN_MODULES = ("levels", "profiles", "wind", "monitoring", "maps", "ingest", "report")
+PLAN_MODULES = ("levels", "profiles", "wind", "monitoring", "maps", "ingest", "report", "network")
 
 
 def resolve(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorstats.columns import ITEM_COLUMNS, STATION, TIME
+from sensorstats.columns import ITEM_COLUMNS, ITEMS, STATION, TIME
 from sensorstats.functions import calendar as cal
 
 STATISTICS = {
@@ -58,6 +58,22 @@ def hourly(quality: DataFrame, stats: Sequence[str] = ("avg", "stddev")) -> Data
     return item_stats(quality, {"year": cal.calendar_year(_ts()), "hour": cal.hour_of_day(_ts())}, stats)
 
 
+def periods(quality: DataFrame) -> DataFrame:
+    """Number of values, mean and deviation of every item by ISO week, day of year and hour of day, in one scan."""
+    keys = {"week": cal.iso_week(_ts()), "day": cal.day_of_year(_ts()), "hour": cal.hour_of_day(_ts())}
+    each = F.inline(F.array(*[F.struct(F.lit(name).alias("profile"), key.alias("period")) for name, key in keys.items()]))
+    rows = quality.select(*ITEM_COLUMNS, each)
+    counts = [F.count(c).alias(f"n_{c}") for c in ITEM_COLUMNS]
+    wide = item_stats(rows, {"profile": F.col("profile"), "period": F.col("period")}, ("avg", "stddev"), counts)
+    items = [
+        F.struct(
+            F.lit(label).alias("item"), F.col(f"n_{c}").alias("readings"), F.col(f"avg_{c}").alias("mean"), F.col(f"stddev_{c}").alias("stddev")
+        )
+        for label, c in ITEMS
+    ]
+    return wide.select("profile", "period", F.inline(F.array(*items))).filter("readings > 0")
+
+
 def station_hourly(quality: DataFrame, stats: Sequence[str] = ("avg", "stddev")) -> DataFrame:
     """Daily cycle per station: by calendar year, hour of day and station."""
     keys = {"year": cal.calendar_year(_ts()), "hour": cal.hour_of_day(_ts()), STATION: F.col(STATION)}

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorstats.columns import HOURLY_PERIOD, ITEMS, QUALITY_COLUMNS, TIME, WIND_DIRECTION, WIND_NUMERIC_COLUMNS, WIND_SPEED
+from sensorstats.columns import HOURLY_PERIOD, ITEMS, QUALITY_COLUMNS, STATION, TIME, WIND_DIRECTION, WIND_NUMERIC_COLUMNS, WIND_SPEED
+from sensorstats.functions.calendar import hour_index
 from sensorstats.functions.maps import compass_sector
 from sensorstats.operators.long_form import melt_items
 
@@ -36,6 +37,37 @@ def join_wind(quality: DataFrame, hourly: DataFrame) -> DataFrame:
     return quality.join(right, TIME, "inner").select(*QUALITY_COLUMNS, "measurement_period", *WIND_NUMERIC_COLUMNS)
 
 
+def wind_periods(hourly: DataFrame, max_age_hours: int) -> DataFrame:
+    """For every time with a known wind speed: the mean speed, and until when it is the latest known one.
+
+    A period ends before the next wind time, or after ``max_age_hours``.  One row for each
+    clock hour it touches; there are about as many rows as hours, however many sites report.
+    """
+    if not 1 <= max_age_hours <= 24:
+        raise ValueError("the greatest age of a wind report must be 1 to 24 hours")
+    speeds = hourly.filter(F.col(WIND_SPEED).isNotNull()).groupBy(F.col(TIME).alias("wind_at")).agg(F.avg(WIND_SPEED).alias("wind_speed"))
+    own_day = F.to_date("wind_at")
+    # each time also joins the day before, whose last time it may follow
+    days = speeds.withColumn("day", F.explode(F.array(own_day, F.date_sub(own_day, 1))))
+    following = F.lead("wind_at").over(Window.partitionBy("day").orderBy("wind_at"))
+    oldest = F.col("wind_at") + F.make_dt_interval(F.lit(0), F.lit(max_age_hours))
+    periods = days.withColumn("next_at", following).filter(F.col("day") == own_day).withColumn("last_at", oldest)
+    hours = F.sequence(hour_index(F.col("wind_at")), hour_index(F.least("next_at", "last_at")))
+    return periods.select("wind_at", "wind_speed", "next_at", "last_at", F.explode(hours).alias("wind_hour"))
+
+
+def wind_as_of(quality: DataFrame, hourly: DataFrame, max_age_hours: int = 3) -> DataFrame:
+    """Every quality row with the latest wind time at most ``max_age_hours`` before it, and the mean speed then.
+
+    At most one period holds a reading, so rows are neither lost nor multiplied.
+    """
+    periods, at = wind_periods(hourly, max_age_hours), F.col(TIME)
+    holds = (hour_index(at) == F.col("wind_hour")) & (at >= F.col("wind_at")) & (at <= F.col("last_at"))
+    holds = holds & (F.col("next_at").isNull() | (at < F.col("next_at")))
+    rows = quality.select(TIME, STATION, *[c for _, c in ITEMS]).join(periods, holds, "left")
+    return rows.select(TIME, STATION, *[c for _, c in ITEMS], "wind_at", "wind_speed")
+
+
 def joined_export_rows(joined: DataFrame) -> DataFrame:
     """The joined rows narrowed to time, the six masked items and mean wind speed."""
     return joined.select(TIME, *[c for _, c in ITEMS], WIND_SPEED)

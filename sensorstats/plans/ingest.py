@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorstats.operators.merging import merged_rows
 from sensorstats.session import fresh_output_dir
 from sensorstats.sources import landed_lines as lines
 from sensorstats.sources import tables
 
+# Of landed rows with the same key, the last one counts.
+_LANDING_ORDER = ("file_name", "line_no")
+
 
 def with_outcome(classified: DataFrame) -> DataFrame:
     """Add ``outcome``; only rejected lines keep their original text."""
@@ -55,6 +59,35 @@ def measurement_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_outcome(spark, path, schema, "parsed", lines.MEASUREMENT_COLUMNS)
 
 
+def merged_readings(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Stored readings with newly landed ones in place of those of the same station and time, written under ``root``."""
+    stored = tables.readings(spark, data_dir)
+    schema = _ingest(lines.classify_measurement_lines(tables.raw_lines(spark, data_dir)), f"{root}/measurement-lines")
+    landed = read_outcome(spark, f"{root}/measurement-lines", schema, "parsed", lines.MEASUREMENT_COLUMNS)
+    merged = merged_rows(stored, landed, ("station", "measured_at"), _LANDING_ORDER)
+    merged.write.parquet(f"{root}/readings")
+    return spark.read.schema(merged.schema).parquet(f"{root}/readings")
+
+
+def merged_wind(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Stored wind rows with newly landed ones in place of those of the same site, time and period, written under ``root``."""
+    stored = tables.wind(spark, data_dir)
+    schema = _ingest(lines.classify_wind_lines(tables.raw_lines(spark, data_dir)), f"{root}/wind-lines")
+    landed = read_outcome(spark, f"{root}/wind-lines", schema, "parsed", (*lines.WIND_LINE_COLUMNS, "location"))
+    merged = merged_rows(stored, landed, ("location", "measured_at", "measurement_period"), _LANDING_ORDER)
+    merged.write.parquet(f"{root}/wind")
+    return spark.read.schema(merged.schema).parquet(f"{root}/wind")
+
+
+def landed_readings_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fold newly landed measurement files into the stored readings; re-delivered station hours replace the old values.
+
+    Lines that do not parse go to the quarantine beside the merged table.  A row without a
+    station replaces nothing.  Merging the same files again changes nothing.
+    """
+    return merged_readings(spark, data_dir, out_dir or fresh_output_dir(spark, "merged-readings"))
+
+
 def measurement_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed measurement lines that do not parse, with their original text and a reason."""
     return lines.measurement_rejects(tables.raw_lines(spark, data_dir))
@@ -150,7 +183,7 @@ def _wind_sql() -> str:
     return (
         "WITH " + _DATA.format(prefix="landing/wind_") + ",\n"
         "split AS (SELECT file_name, line_no, line, string_split(text, ',') AS f FROM data WHERE text <> ''),\n"
-        "typed AS (SELECT file_name, line_no, line, len(f) AS n, " + _PARSE_TS.format(t="f[2]") + " AS measured_at, "
+        "typed AS (SELECT file_name, line_no, line, f[1] AS location, len(f) AS n, " + _PARSE_TS.format(t="f[2]") + " AS measured_at, "
         f"f[3] AS measurement_period, {integer('f[4]')} AS avg_wind_dir, "
         f"CASE WHEN f[5] = '' THEN NULL ELSE {integer('f[5]')} END AS avg_inst_wind_speed, "
         f"(f[5] <> '' AND {integer('f[5]')} IS NULL) AS bad_speed, "
@@ -172,3 +205,22 @@ WIND_LINES_REJECTS_SQL = (
     "WHEN measured_at IS NULL THEN 'bad date' ELSE 'non-integer wind field' END AS reason FROM typed "
     f"WHERE NOT coalesce({_WIND_OK}, false)"
 )
+
+
+def _merged_sql(table: str, landed: str, keys: tuple[str, ...], columns: str) -> str:
+    same = " AND ".join(f"n.{k} = o.{k}" for k in keys)
+    return (
+        f"SELECT {columns} FROM {table} o WHERE NOT EXISTS (SELECT 1 FROM ({landed}) n WHERE {same}) UNION ALL "
+        f"SELECT {columns} FROM (SELECT * FROM ({landed}) QUALIFY row_number() OVER (PARTITION BY {', '.join(keys)} "
+        "ORDER BY file_name DESC, line_no DESC) = 1)"
+    )
+
+
+LANDED_READINGS_MERGE_SQL = _merged_sql(
+    "readings", MEASUREMENT_LINES_PARSE_SQL, ("station", "measured_at"),
+    "measured_at, station, address, latitude, longitude, so2, no2, o3, co, pm10, pm2_5",
+)
+MERGED_WIND_SQL = _merged_sql(
+    "wind", _WIND_TYPED + f"SELECT * FROM typed WHERE {_WIND_OK}", ("location", "measured_at", "measurement_period"),
+    "location, measured_at, measurement_period, avg_wind_dir, avg_inst_wind_speed, max_wind_angle, max_wind_speed",
+)

@@ -48,6 +48,11 @@ def hourly_stats(spark: SparkSession, data_dir: str, year: int | None = None) ->
     return ops.hourly(inputs.quality(spark, data_dir, year=year))
 
 
+def year_profile_report(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
+    """Weekly, daily and hourly profiles of one calendar year in one table."""
+    return ops.periods(inputs.quality(spark, data_dir, year=year))
+
+
 def station_hourly_stats(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Daily cycle per station: means and deviations by year, hour of day and station."""
     return ops.station_hourly(inputs.quality(spark, data_dir, year=year))
@@ -231,3 +236,12 @@ def _year_over_year_sql(means_sql: str, axis: str) -> str:
 YEAR_OVER_YEAR_WEEKLY_SQL = _year_over_year_sql(WEEKLY_MEAN_SQL, "week")
 YEAR_OVER_YEAR_DAILY_SQL = _year_over_year_sql(DAILY_MEAN_SQL, "day")
 YEAR_OVER_YEAR_HOURLY_SQL = _year_over_year_sql(HOURLY_MEANS_SQL, "hour")
+_PERIODS = {"week": "week(measured_at)", "day": "dayofyear(measured_at)", "hour": "hour(measured_at)"}
+YEAR_PROFILE_REPORT_SQL = (
+    f"WITH {inputs.QUALITY_SQL_CTES},\n{inputs.QUALITY_LONG_SQL_CTE}\n"
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS profile, CAST({key} AS INTEGER) AS period, item, count(*) AS readings, avg(value) AS mean, "
+        "stddev_samp(value) AS stddev FROM long WHERE year(measured_at) = 2017 AND value IS NOT NULL GROUP BY ALL"
+        for name, key in _PERIODS.items()
+    )
+)

@@ -20,7 +20,9 @@ from sensorstats.operators import levels as level_ops
 from sensorstats.operators import wind as wind_ops
 from sensorstats.operators.cleaning import quality_rows
 from sensorstats.plans import inputs
-from sensorstats.plans.levels import LEVEL_SHARE_FILE_SCHEMA, read_quality_table, write_quality_table
+from sensorstats.plans.ingest import LANDED_READINGS_MERGE_SQL, MERGED_WIND_SQL, merged_readings, merged_wind
+from sensorstats.plans.levels import LEVEL_SHARE_FILE_SCHEMA, LEVEL_SHARE_SQL, read_quality_table, write_quality_table
+from sensorstats.plans.wind import WIND_CORRELATION_REPORT_SQL
 from sensorstats.session import fresh_output_dir
 from sensorstats.sources import tables
 from sensorstats.sources.bands import Bands, load_bands
@@ -63,7 +65,32 @@ def report_from_csv(
     parsed = read_wind_csv(spark, wind)
     parsed.write.parquet(f"{root}/wind")
     stored = spark.read.schema(parsed.schema).parquet(f"{root}/wind")
-    report = _written_report(quality_rows(read_measurements_csv(spark, measurements), known), stored, root)
+    return _shares_with_wind(_written_report(quality_rows(read_measurements_csv(spark, measurements), known), stored, root), root)
+
+
+def landed_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The nightly run: fold newly landed files into both stored tables, then renew the level shares and wind correlations.
+
+    Merged tables, quarantined lines and exports are written to a new folder; the stored
+    tables stay as they are.  Running it again on the merged tables changes nothing.
+    """
+    root = out_dir or fresh_output_dir(spark, "landed-report")
+    known = inputs.bands(spark, data_dir)
+    readings, wind = merged_readings(spark, data_dir, root), merged_wind(spark, data_dir, root)
+    return _shares_with_wind(_written_report(quality_rows(readings, known), wind, root), root)
+
+
+def _shares_with_wind(report: DataFrame, root: str) -> DataFrame:
+    """The exported level shares, each with its item's wind correlation."""
+    spark = report.sparkSession
     shares = read_result_csv(spark, f"{root}/level_share", "item string, " + LEVEL_SHARE_FILE_SCHEMA)
     with_wind = shares.join(F.broadcast(report.select("item", "correlation")), "item", "left")  # six rows
     return with_wind.select("item", "station", "latitude", "longitude", "level", "percentage", "correlation")
+
+
+# SQL (DuckDB) of the expected rows: both reports over the merged tables.
+_SHARES_WITH_WIND_SQL = f"SELECT s.*, c.correlation FROM ({LEVEL_SHARE_SQL}) s JOIN ({WIND_CORRELATION_REPORT_SQL}) c USING (item)"
+LANDED_REPORT_RUN_SQL = (
+    f"WITH new_readings AS MATERIALIZED ({LANDED_READINGS_MERGE_SQL}), new_wind AS MATERIALIZED ({MERGED_WIND_SQL})\n"
+    + _SHARES_WITH_WIND_SQL.replace("FROM readings", "FROM new_readings").replace("FROM wind", "FROM new_wind")
+)

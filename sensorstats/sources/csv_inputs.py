@@ -2,7 +2,7 @@
 
 Measurement, band-table and wind files each start with one header line per
 file; columns bind by position and the header text is ignored.  Spark's CSV
-reader does the splitting (with standard double-quote handling), so only the
+reader does the splitting (with standard double-quote handling: a doubled quote is one quote), so only the
 columns a query uses are parsed, in parallel over file splits.
 
 ``mode`` follows Spark's CSV modes: ``FAILFAST`` (default) stops on the first
@@ -38,6 +38,7 @@ def _reader(spark: SparkSession, schema: str, mode: str):
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')
         .option("mode", mode)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("enforceSchema", True)

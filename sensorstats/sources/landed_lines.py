@@ -8,7 +8,7 @@ instead of stopping the job.
 
 Measurement lines: 11 fields split on commas outside double quotes; a quoted
 field loses its quotes and its inner commas become semicolons.
-Wind lines: 7 plain comma-separated fields; the location is dropped.
+Wind lines: 7 plain comma-separated fields.
 """
 
 from __future__ import annotations
@@ -127,6 +127,7 @@ def classify_wind_lines(raw_lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     speed_text = _field(fields, 4)
     typed = {
+        "location": _field(fields, 0),
         "measured_at": parse_local_time(_field(fields, 1)),
         "measurement_period": _field(fields, 2),
         "avg_wind_dir": parse_integer(_field(fields, 3), "int"),

@@ -26,6 +26,11 @@ def item_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "item_info")
 
 
+def districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District outlines: district_code, district_name, outline (WKT polygon, longitude first)."""
+    return read_table(spark, data_dir, "districts")
+
+
 def wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather-site readings tagged with a period code (H hourly, D daily, ...)."""
     return read_table(spark, data_dir, "wind")

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("readings", "item_info", "wind", "raw_lines")
+TABLES = ("readings", "item_info", "wind", "raw_lines", "districts")
 
 
 @pytest.fixture(scope="session")

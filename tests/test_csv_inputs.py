@@ -65,3 +65,9 @@ def test_bands_and_wind(spark, scratch_dir):
     assert "PM2_5" in {r["item_name"] for r in read_band_items_csv(spark, bands).collect()}
     wind = read_wind_csv(spark, write_lines(os.path.join(scratch_dir, "w"), "wind.csv", WIND))
     assert wind.columns[0] == "measured_at" and wind.count() == 2
+
+
+def test_doubled_quotes_in_an_address_are_one_quote(spark, scratch_dir):
+    path = write_lines(scratch_dir, "m.csv", [MEASUREMENTS[0], '2017-01-01 00:00,101,"12, ""Old"" Mill, Town",37.5,127.0,0.01,0.02,0.01,1,20,10'])
+    row = read_measurements_csv(spark, path).first()
+    assert row["address"] == '12; "Old" Mill; Town' and row["pm2_5"] == 10
