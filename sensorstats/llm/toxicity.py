@@ -42,6 +42,8 @@ FLOOR = 0.5
 ALIKE = 0.85
 #: Offsets of a subsequence's second and third letter, and its weight: 0.7 for each letter skipped.
 SUBSEQUENCES = tuple((a, b, 0.7 ** (b - 2)) for b in (2, 3, 4) for a in range(1, b))
+#: Characters handled at a time inside a task.
+SLICE = 500_000
 #: Words a task keeps before it starts afresh.
 KEPT = 100_000
 _BLOCK = 2000
@@ -249,7 +251,7 @@ def telling_words(texts: DataFrame, toxic: int, clean: int, count: int) -> list[
     """Words whose document frequency differs most between toxic and other texts, in standard deviations."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, own in text_slices(batches):
+        for rows, own in text_slices(batches, chars=SLICE):
             for text, label in zip(own, rows.column("toxic"), strict=True):
                 found = sorted({w.strip(".,;:!?") for w in text.lower().split() if len(w) < 40})
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.repeat(label, len(found))], ["word", "toxic"])
@@ -286,7 +288,7 @@ def fitted_model(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_
 
     def similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = TextSimilarities(words)
-        for rows, own in text_slices(batches):
+        for rows, own in text_slices(batches, chars=SLICE):
             near = known.of([changed(t) if c else t for t, c in zip(own, rows.column("changed").to_pylist(), strict=True)])
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * near.shape[1]), pa.array(near.ravel()))
             yield pa.RecordBatch.from_arrays([*rows.columns[:3], lists], ["doc_id", "changed", "toxic", "near"])
@@ -309,7 +311,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str = "text"
         known = TextSimilarities(shared.value.landmarks)
         for column in columns:
             batch = pa.RecordBatch.from_arrays([column], ["text"])
-            parts = [shared.value.scores(texts, known) for _, texts in text_slices(iter([batch]))]
+            parts = [shared.value.scores(texts, known) for _, texts in text_slices(iter([batch]), chars=SLICE)]
             yield pa.array(np.concatenate([*parts, np.empty(0)]))
 
     return score(F.col(text))
