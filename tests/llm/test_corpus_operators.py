@@ -188,15 +188,54 @@ def test_licenses_survive_edits_and_differ_by_name(spark):
     assert scanner.scan("the rights of the software and the license") == []
 
 
+def _page_texts(spark, pages: list[tuple]) -> dict:
+    table = spark.createDataFrame([(*p, "clash") for p in pages], "page_id bigint, url string, html string, page string")
+    return {r["page_id"]: r["text"] for r in page_text.extracted_pages(table).collect()}
+
+
 def test_site_templates_go_and_articles_stay(spark):
     menu = "<div><b>Home</b> News</div>"
     pages = [(i, f"http://h.example/{i}", f"{menu}<div><p>Own &amp; only text {i}<br>goes on</div><nav>x</nav>") for i in range(8)]
     article = "<article><h1>T&#233;</h1><p>shared words<div class='ad'>buy</div></article>"
-    pages += [(10 + i, "http://h.example/a", menu + article) for i in range(6)] + [(20, None, None), (21, None, "plain")]
-    got = {r["page_id"]: r["text"] for r in page_text.extracted_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    pages += [(10 + i, "http://h.example/a", menu + article + f"<p>{i}") for i in range(6)] + [(20, None, None), (21, None, "plain")]
+    got = _page_texts(spark, pages)
     assert got[3] == "Own & only text 3 goes on"
     assert got[10] == "Té\nshared words"
     assert (got[20], got[21]) == ("", "plain")
+    assert _page_texts(spark, []) == {}
+
+
+def test_a_page_stored_often_is_no_template(spark):
+    same = "<div><div><p>The only story of this site, stored under many addresses.</p></div></div>"
+    got = _page_texts(spark, [(i, f"http://h.example/?from={i}", same) for i in range(9)])
+    assert set(got.values()) == {"The only story of this site, stored under many addresses."}
+
+
+def test_boxes_that_recur_inside_the_article_go_on_hosts_of_any_size(spark):
+    box = "<div>Our newsletter brings the <b>best stories</b> to you</div>"
+    own = lambda i: f"<main><h1>Title {i}</h1><p>Story number {i} tells what happened that day, at some length.</p>{box if i < 6 else ''}</main>"
+    got = _page_texts(spark, [(i, f"https://h.example/{i}", own(i)) for i in range(200)])
+    assert all(got[i] == f"Title {i}\nStory number {i} tells what happened that day, at some length." for i in range(200))
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<body class="single no-sidebar"><article><p>All of it</p></article></body>', "All of it"),
+        ('<div class="right-sidebar"><article><p>All of it</p></article></div>', "All of it"),
+        ("<div><p>The real text is much longer than the card.</p></div><article>Card</article>", "The real text is much longer than the card.\nCard"),
+        ('<article><p>Shared <span class="share">5</span> times</p></article>', "Shared 5 times"),
+        ('<aside><article>Teaser</article></aside><div><p>The real text stands here.</p></div>', "The real text stands here."),
+        ("<main><p>Text<div class='comments'><p>I disagree, and at much greater length</p></div></main>", "Text"),
+    ],
+)
+def test_labels_and_lone_cards_do_not_hide_the_article(page, text):
+    assert page_text.main_text(page) == text
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    page = "<div>x" * 30_000 + "<article>y"
+    assert page_text.main_text(page).startswith("x\nx") and len(page_text.page_subtrees(page)) == 30_001
 
 
 def _odd_texts() -> list[str]:
