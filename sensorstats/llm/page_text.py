@@ -196,14 +196,17 @@ def droppable(elements: list[Element], article: Element | None) -> Iterator[Elem
 
     Inside the article only boxes can be template: its headings, paragraphs, lists and tables are its own.
     """
-    spared, within = {id(e) for e in outer(article)}, {id(article)}
+    spared, within, hidden = {id(e) for e in outer(article)}, {id(article)}, set()
     for e in elements:
+        if e.boilerplate or id(e.parent) in hidden:
+            hidden.add(id(e))
+            continue
         inside = id(e.parent) in within
         if inside:
             within.add(id(e))
         if inside and id(e.parent) in spared and 2 * e.chars >= article.chars:
             spared.add(id(e))
-        elif id(e) not in spared and not (e.boilerplate or e.tag in _INLINE or e.tag in ("html", "body")):
+        elif id(e) not in spared and e.tag not in _INLINE and e.tag not in ("html", "body"):
             if not inside or e.tag in _BOXES:
                 yield e
 
