@@ -43,6 +43,19 @@ TEMPLATES = (
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
     "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
     "your option) any later version."),
+    ("LGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+    "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+    "your option) any later version."),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+    "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+    "your option) any later version."),
+    ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+    "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+    "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+    "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for "
+    "any purpose, commercial or non-commercial, and by any means."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
     "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("CC-BY", "Licensed under CC BY 4.0."),
@@ -53,9 +66,30 @@ TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("GPL", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("all rights reserved", "All rights reserved."),
     ("CC0", "Licensed under CC0 1.0."),
 )
+#: Names that source files put behind "SPDX-License-Identifier:".
+SPDX_NAMES = {
+    "MIT": ("MIT",),
+    "Apache-2.0": ("Apache-2.0",),
+    "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
+    "GPL": ("GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "LGPL": ("LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"),
+    "AGPL": ("AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"),
+    "MPL": ("MPL-2.0",),
+    "EPL": ("EPL-2.0",),
+    "ISC": ("ISC",),
+    "Unlicense": ("Unlicense",),
+    "CC0": ("CC0-1.0",),
+    "CC-BY": ("CC-BY-4.0",),
+    "CC-BY-SA": ("CC-BY-SA-4.0",),
+    "CC-BY-NC": ("CC-BY-NC-4.0",),
+    "CC-BY-ND": ("CC-BY-ND-4.0",),
+}
+TEMPLATES += tuple((name, f"SPDX-License-Identifier: {spdx}") for name, known in SPDX_NAMES.items() for spdx in known)
 #: Notices below this many words must be found whole, since each word tells licenses apart.
 SHORT = 15
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
@@ -139,7 +173,8 @@ class LicenseScanner:
                 if len(matched) >= self._needed[k]:
                     first, after = start + matched[0][1], start + matched[-1][1] + 1
                     share = len(matched) / len(template)
-                    found.append({"license": name, "coverage": share, "first_word": first, "last_word": after - 1})
+                    one = {"license": name, "coverage": share, "first_word": first, "last_word": after - 1}
+                    found.append((len(matched), one))
         return self._best(found)
 
     @staticmethod
@@ -154,10 +189,13 @@ class LicenseScanner:
         return best
 
     @staticmethod
-    def _best(found: list[dict]) -> list[dict]:
-        """Where similar licenses match the same words, the one that covers most of them."""
+    def _best(found: list[tuple[int, dict]]) -> list[dict]:
+        """Where related licenses match the same words, the one with most matches, then the one with fewest words missing.
+
+        A notice of the Lesser GPL holds all words of the GPL's and one more, which tells them apart.
+        """
         kept: list[dict] = []
-        for one in sorted(found, key=lambda x: (x["first_word"] - x["last_word"], -x["coverage"], x["license"])):
+        for _, one in sorted(found, key=lambda x: (-x[0], -x[1]["coverage"], x[1]["license"])):
             if all(one["last_word"] < k["first_word"] or one["first_word"] > k["last_word"] for k in kept):
                 kept.append(one)
         return sorted(kept, key=lambda x: x["first_word"])

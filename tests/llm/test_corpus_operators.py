@@ -179,6 +179,18 @@ def test_documents_without_an_id_are_kept_unless_copies(spark, tmp_path):
     assert Counter(map(tuple, classes)) == Counter([(1, 1, 2), (None, 1, 2), (None, None, 2), (None, None, 2), (2, 2, 1)])
 
 
+def test_every_license_notice_gives_its_own_name_even_without_one_of_its_words():
+    scanner, telling = licenses.LicenseScanner(licenses.TEMPLATES), {"lesser", "affero"}
+    for name, text in licenses.TEMPLATES:
+        words = ["before", *licenses.words_of(text), "after"]
+        assert [f["license"] for f in scanner.scan(" ".join(words))] == [name]
+        for k in range(1, len(words) - 1) if len(words) - 2 >= licenses.SHORT else ():
+            if words[k] not in telling:
+                edited = [*words[:k], *words[k + 1 :]]
+                assert [f["license"] for f in scanner.scan(" ".join(edited))] == [name], (name, words[k])
+    assert scanner.scan("SPDX-License-Identifier: unknown, not MIT") == []
+
+
 def test_licenses_survive_edits_and_differ_by_name(spark):
     scanner = licenses.LicenseScanner(licenses.TEMPLATES)
     mit = dict(licenses.TEMPLATES[:1])["MIT"].replace("free of charge", "gratis").replace("publish, ", "")
