@@ -15,6 +15,8 @@ squares, which would cancel out for values that barely vary.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -223,3 +225,36 @@ def direction_sector_means(quality: DataFrame, hourly: DataFrame) -> DataFrame:
     """Mean of each item by the 45-degree compass sector the wind came from."""
     found = _grouped_values(quality, hourly, compass_sector(F.col(WIND_DIRECTION)), "sector")
     return found.select("sector", "item", "readings", "avg_value")
+
+
+def adjusted_years(quality: DataFrame, hourly: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Mean of each item in each of ``years``, as measured and as if all had the same months and winds.
+
+    Pairs of readings and wind rows are grouped by calendar month and wind speed.  Groups found in
+    every year are compared, each weighted by its pairs over all years; other groups count only in
+    ``pairs`` and ``mean``.  Items without a common group are left out.
+    """
+    wanted = F.year(TIME).isin(*years)
+    values = [F.struct(F.count(c).alias("n"), F.sum(F.col(c).cast("double")).alias("sum")).alias(c) for _, c in ITEMS]
+    readings = quality.filter(wanted).groupBy(TIME).agg(*values)
+    speeds = hourly.filter(wanted & F.col(WIND_SPEED).isNotNull()).groupBy(TIME, WIND_SPEED).agg(F.count(F.lit(1)).alias("reports"))
+    groups = readings.join(speeds, TIME).groupBy(F.year(TIME).alias("year"), F.month(TIME).alias("month"), WIND_SPEED)
+    sums = [
+        F.struct(
+            F.lit(label).alias("item"),
+            F.sum(F.col(f"{c}.n") * F.col("reports")).alias("n"),
+            F.sum(F.col(f"{c}.sum") * F.col("reports")).alias("sum"),
+        )
+        for label, c in ITEMS
+    ]
+    long = groups.agg(F.array(*sums).alias("items")).select("year", "month", WIND_SPEED, F.inline("items")).filter("n > 0")
+    alike = Window.partitionBy("item", "month", WIND_SPEED)  # a row per year
+    shared = F.count(F.lit(1)).over(alike) == len(set(years))
+    weighed = long.withColumn("weight", F.when(shared, F.sum("n").over(alike)))
+    by_year = weighed.groupBy("item", "year").agg(
+        F.sum("n").alias("pairs"),
+        F.coalesce(F.sum(F.when(F.col("weight").isNotNull(), F.col("n"))), F.lit(0)).alias("comparable_pairs"),
+        (F.sum("sum") / F.sum("n")).alias("mean"),
+        (F.sum(F.col("weight") * F.col("sum") / F.col("n")) / F.sum("weight")).alias("adjusted_mean"),
+    )
+    return by_year.filter("comparable_pairs > 0")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorstats.columns import ITEMS
 from sensorstats.operators import maps as ops
+from sensorstats.operators.neighbours import EARTH_RADIUS_KM
 from sensorstats.plans import inputs
 from sensorstats.operators.profiles import station_all_time
 from sensorstats.plans.profiles import STATION_MEAN_LOCATED_SQL
@@ -45,8 +46,14 @@ def station_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ops.with_points(ops.graded_level(located, bands))
 
 
+def pollution_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station means spread over a grid of a twentieth of a degree, to draw each item as a surface instead of dots."""
+    bands = inputs.bands(spark, data_dir)
+    return ops.map_grid(_located_means(spark, data_dir, bands), bands)
+
+
 # SQL (DuckDB) of the expected rows: band, position and blended colour per station position and item.
-def _graded_sql() -> str:
+def _graded_sql(means: str = STATION_MEAN_LOCATED_SQL) -> str:
     from sensorstats.columns import LEVEL_COLORS
 
     colors = LEVEL_COLORS
@@ -68,7 +75,7 @@ def _graded_sql() -> str:
         return f"(1 - position) * (CASE band {here} END) + position * (CASE band {nxt} END)"
 
     return (
-        "WITH means AS (" + STATION_MEAN_LOCATED_SQL.replace("WITH ", "WITH ", 1) + "),\n"
+        f"WITH means AS ({means}),\n"
         "bands AS (SELECT upper(replace(upper(item_name), 'PM2.5', 'PM2_5')) AS item, good, normal, bad, very_bad "
         "FROM item_info),\n"
         f"long AS ({' UNION ALL '.join(parts)}),\n"
@@ -83,3 +90,30 @@ GRADED_LEVEL_SQL = _graded_sql()
 STATION_MAP_LAYERS_SQL = (
     "WITH graded AS (" + GRADED_LEVEL_SQL + ")\nSELECT *, longitude AS x, latitude AS y, 4326 AS srid FROM graded"
 )
+
+
+
+def _map_grid_sql() -> str:
+    """Every grid latitude near a station with every grid longitude, graded like stations."""
+    away = (
+        f"{2 * EARTH_RADIUS_KM} * asin(sqrt(least(1, pow(sin(radians(y / 20 - latitude) / 2), 2) + "
+        "pow(sin(radians(x / 20 - longitude) / 2), 2) * cos(radians(latitude)) * cos(radians(y / 20)))))"
+    )
+    near = (
+        f"WITH located AS ({STATION_MEAN_LOCATED_SQL}),\n"
+        "rows AS (SELECT located.*, y FROM located JOIN range(-1800, 1801) AS r(y) ON abs(y / 20 - latitude) < 0.5 "
+        "WHERE station IS NOT NULL AND longitude IS NOT NULL),\n"
+        f"reached AS (SELECT *, {away} AS km FROM rows, range(-3600, 3600) AS r(x)),\n"
+        "near AS (SELECT *, 1 / pow(greatest(km, 1), 2) AS w FROM reached WHERE km <= 50)"
+    )
+    spread = ", ".join(f"sum(avg_{c} * w) / sum(w) FILTER (avg_{c} IS NOT NULL) AS avg_{c}" for _, c in ITEMS)
+    points = f"SELECT y AS station, y / 20 AS latitude, x / 20 AS longitude, {spread} FROM near GROUP BY y, x"
+    sources = " UNION ALL ".join(f"SELECT '{label}' AS item, y, x, count(avg_{c}) AS sources FROM near GROUP BY y, x" for label, c in ITEMS)
+    return (
+        f"{near},\ngraded AS ({_graded_sql(points)}),\nsources AS ({sources})\n"
+        "SELECT item, CAST(y AS INTEGER) AS lat_step, CAST(x AS INTEGER) AS lon_step, latitude, longitude, sources, mean AS value, band, r, g, b "
+        "FROM graded JOIN sources USING (item) WHERE y = station AND x = round(longitude * 20) AND sources > 0"
+    )
+
+
+POLLUTION_MAP_GRID_SQL = _map_grid_sql()
