@@ -8,8 +8,8 @@ States and transitions are compiled when first met and kept by the worker.
 
 White space resets the transducer, so what a piece of text does to any state is
 known from its first and last fragment and the count in between.  These maps
-compose associatively: long texts are counted in pieces and the pieces' maps
-combined in a prefix scan.
+compose associatively: the pieces of a long text are counted by different tasks
+and their maps combined in a tree.
 
 Missing texts count as empty: no bytes, no tokens.
 """
@@ -38,6 +38,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 CONTROL = regex.compile("[\x1c-\x1f]")
 PIECE_CHARS = 1_000_000
+#: Neighbouring maps combined at once; two levels hold more pieces than a text of Spark's greatest length has.
+FAN_IN = 64
 #: Compiled words or transitions kept before a worker starts afresh.
 KEPT = 700_000
 _END = 256  # added to a word's last byte: the vocabulary has its own symbols for word ends
@@ -153,7 +155,12 @@ class FragmentCounts(dict):
     def text(self, text: str) -> int:
         """Tokens of a whole text."""
         pieces = (self.piece(text[i : i + PIECE_CHARS]) for i in range(0, len(text), PIECE_CHARS))
-        *_, (head, inner, tail) = accumulate(pieces, self.compose, initial=("", 0, None))
+        *_, whole = accumulate(pieces, self.compose, initial=("", 0, None))
+        return self.total(whole)
+
+    def total(self, whole: tuple[str, int, str | None]) -> int:
+        """Tokens of a text whose map is ``whole``."""
+        head, inner, tail = whole
         return self[head] + inner + (self[tail] if tail else 0)
 
     def piece(self, text: str) -> tuple[str, int, str | None]:
@@ -188,8 +195,63 @@ def fragment_counts(spec: str) -> FragmentCounts:
     return FragmentCounts(spec)
 
 
-def token_counts(docs: DataFrame, spec: str | None = None) -> DataFrame:
-    """doc_id, n_bytes and n_tokens of every document."""
+_MAPS = "doc_id long, n_bytes long, digest string, piece int, copies long, head string, inner long, tail string"
+
+
+def long_text_counts(rows: DataFrame, spec: str, piece_chars: int) -> DataFrame:
+    """doc_id, n_bytes and n_tokens of long texts, each counted by many tasks.
+
+    A text goes by its id and digest, which a repeated attempt finds again.  Rows equal in both
+    are counted once and given back as often as they came.
+    """
+    key = ["doc_id", "n_bytes", "digest"]
+    kind = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("digest", pa.string()), ("piece", pa.int32()), ("text", pa.string())])
+    maps = pa.schema([*list(kind)[:4], ("copies", pa.int64()), ("head", pa.string()), ("inner", pa.int64()), ("tail", pa.string())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                *ids, text = (column[i].as_py() for column in batch.columns)
+                for piece, start in enumerate(range(0, len(text), piece_chars)):
+                    yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip((*ids, piece, text[start : start + piece_chars]), kind, strict=True)], schema=kind)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = fragment_counts(spec)
+        for some, texts in text_slices(batches):
+            known = zip(*map(counts.piece, texts), strict=True)
+            ones = pa.array([1] * len(texts), pa.int64())
+            columns = [pa.array(values, f.type) for values, f in zip(known, list(maps)[5:], strict=True)]
+            yield pa.RecordBatch.from_arrays([*some.columns[:4], ones, *columns], schema=maps)
+
+    def combine(group: pa.Table) -> pa.Table:
+        counts, found, copies = fragment_counts(spec), {}, 0
+        first = min(group.column("piece").to_pylist())
+        for row in group.to_pylist():
+            found[row["piece"]] = (row["head"], row["inner"], row["tail"])
+            copies += row["copies"] * (row["piece"] == first)
+        *_, whole = accumulate((found[piece] for piece in sorted(found)), counts.compose)
+        values = (*(group.column(k)[0].as_py() for k in key), first // FAN_IN, copies, *whole)
+        return pa.table([pa.array([x], f.type) for x, f in zip(values, maps, strict=True)], schema=maps)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = fragment_counts(spec)
+        for batch in batches:
+            ends = zip(*(batch.column(name).to_pylist() for name in ("head", "inner", "tail")), strict=True)
+            tokens = pa.array([counts.total(whole) for whole in ends], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], batch.column("copies"), tokens], ["doc_id", "n_bytes", "copies", "n_tokens"])
+
+    texts = rows.select("doc_id", "n_bytes", F.sha2("text", 256).alias("digest"), "text")
+    pieces = texts.mapInArrow(cut, "doc_id long, n_bytes long, digest string, piece int, text string")
+    found = pieces.repartition("digest", "piece").mapInArrow(read, _MAPS)
+    for _ in range(2):
+        found = found.groupBy(*key, F.floor(F.col("piece") / FAN_IN).alias("part")).applyInArrow(combine, _MAPS)
+    whole = found.mapInArrow(finish, "doc_id long, n_bytes long, copies long, n_tokens long")
+    each = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return whole.select("doc_id", "n_bytes", "n_tokens", each).drop("col")
+
+
+def token_counts(docs: DataFrame, spec: str | None = None, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """doc_id, n_bytes and n_tokens of every document; texts over ``piece_chars`` are spread over tasks."""
     spec = spec or read_tokenizer(VOCABULARY)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +261,9 @@ def token_counts(docs: DataFrame, spec: str | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*rows.columns[:2], tokens], ["doc_id", "n_bytes", "n_tokens"])
 
     rows = docs.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), "text")
-    return rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    is_long = F.length(whole_text()) > piece_chars
+    short = rows.filter(~is_long).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return short.unionByName(long_text_counts(rows.filter(is_long), spec, piece_chars))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataFrame:

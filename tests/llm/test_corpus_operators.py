@@ -280,6 +280,16 @@ def test_token_counts_equal_the_tokenizers_library_in_pieces_too(monkeypatch):
     assert [counts.text(t) for t in texts] == want
 
 
+def test_tasks_share_the_pieces_of_long_texts(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
+    texts = [*_odd_texts(), None, "word " * 300, "unbroken" * 60, "An end. " * 90 + "a", " " * 200]
+    rows = [(i if i % 7 else None, text) for i, text in enumerate(texts)]
+    rows += rows[-5:] + rows[-3:]  # repeated rows come back as often
+    counted = token_counts.token_counts(spark.createDataFrame(rows, "doc_id bigint, text string"), piece_chars=7).collect()
+    want = [(i, len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in rows]
+    assert sorted(map(str, map(tuple, counted))) == sorted(map(str, want))
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     # one text makes up a third of all rows
     rows = [(i, 1 if i % 3 == 0 else 2 + i // 4) for i in range(4001)]
