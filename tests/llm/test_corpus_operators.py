@@ -313,17 +313,53 @@ def test_large_groups_that_fit_into_a_shard_stay_whole(spark):
     assert (shards[6:] > 1).sum() <= 15  # one at each cut
 
 
-def test_search_matches_brute_force_with_ties_and_unusable_vectors(spark):
+def _best_by_brute_force(rows: dict[int, np.ndarray], query: int, k: int) -> list[tuple[int, int]]:
+    """(-score, id) of the ``k`` best rows for one query, among other rows of its length."""
+    scores = [(-int(v @ rows[query]), i) for i, v in rows.items() if i != query and len(v) == len(rows[query])]
+    return sorted(scores)[:k]
+
+
+@pytest.mark.parametrize("wave_numbers", [exact_search.WAVE_NUMBERS, 20])
+def test_search_matches_brute_force_with_ties_and_unusable_vectors(spark, wave_numbers):
     values = np.random.default_rng(2).integers(-3, 4, (300, 4)) / 64
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(values)]
     rows += [(300, None), (301, [None, 1.0, 1.0, 1.0]), (302, [float("nan")] * 4), (303, [float("inf")] * 4), rows[5]]
+    rows += [(320, [1.0, 2.0]), (321, [3.0, -1.0]), (340, []), (360, [1.0, 1.0, 1.0])]  # other lengths, some alone in theirs
     vectors = exact_search.quantised(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
-    found = exact_search.top_k(vectors.filter("vec_id % 20 = 0"), vectors, 7).collect()
-    whole = np.floor(values * 64).astype(int)
-    for q in range(0, 300, 20):
-        scores = whole @ whole[q]
-        want = sorted((-s, i) for i, s in enumerate(scores) if i != q)[:7]
-        assert [(-r["score"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == want
+    found = exact_search.top_k(vectors.filter("vec_id % 20 = 0"), vectors, 7, wave_numbers).collect()
+    whole = {i: np.floor(np.array(v) * 64).astype(int) for i, v in rows if i < 300 or i > 303}
+    for q in [i for i in whole if i % 20 == 0]:
+        own = sorted((r for r in found if r["query_id"] == q), key=lambda r: r["rank"])
+        assert [r["rank"] for r in own] == list(range(1, len(own) + 1))
+        assert [(-r["score"], r["vec_id"]) for r in own] == _best_by_brute_force(whole, q, 7)
+
+
+def test_lists_keep_the_best_rows_in_any_order_and_with_many_equal_ones():
+    rng = np.random.default_rng(4)
+    table = rng.integers(-40, 40, (20_000, 3))
+    table[rng.random(20_000) < 0.4] = [39, 39, 39]  # two of five rows are one vector
+    queries = table[:700]
+    by_score = np.argsort(table @ [1, 1, 1], kind="stable")  # the best rows come last
+    for ids in (rng.permutation(20_000), by_score, by_score[::-1]):
+        lists = exact_search.BestLists(queries, 5)
+        for part in np.array_split(ids, 3):
+            lists.add(part, table[part])
+        for q in (0, 1, 350, 699):
+            scores = table @ queries[q]
+            want = np.lexsort((np.arange(20_000), -scores))[:5]
+            assert list(lists.ids[q]) == list(want) and list(lists.scores[q]) == list(scores[want])
+
+
+def test_search_reads_tables_with_odd_rows_or_none(spark, tmp_path):
+    rows = [(i, [float(i), 1.0], 0, 0) for i in range(40)] + [(20, None, 1, 1), (None, [1.0, 1.0], 1, 1)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, score int, query_id int")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    table.limit(0).write.parquet(f"{tmp_path}/none/embeddings.parquet")
+    found = exact_search.nearest_vectors(spark, str(tmp_path))
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    best = {(r["query_id"], r["vec_id"]) for r in found.filter("rank = 1").collect()}
+    assert best == {(0, 1), (20, 39)} and found.count() == 40
+    assert exact_search.nearest_vectors(spark, f"{tmp_path}/none").count() == 0
 
 
 @pytest.fixture(scope="module")
