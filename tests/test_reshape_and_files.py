@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorstats.operators.reshape import number_rows, year_over_year
-from sensorstats.sources.csv_files import read_result_csv, write_single_csv, write_single_csv_per_value
+from sensorstats.sources.csv_files import read_result_csv, write_csv_folder, write_single_csv, write_single_csv_per_value
 from tests.conftest import as_bag
 
 
@@ -57,3 +57,11 @@ def test_one_file_per_value(spark, scratch_dir):
             assert len([x for x in os.listdir(f"{path}/{f}") if x.endswith(".csv")]) == 1
     back = read_result_csv(spark, path, "id bigint")
     assert as_bag(back.select(F.col("item").cast("string"), "id").collect()) == as_bag(df.collect())
+
+
+def test_csv_folder_is_compressed_and_split_for_many_readers(spark, scratch_dir):
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "'a, \"b\"' AS text", "CAST(NULL AS int) AS nothing")
+    write_csv_folder(rows, f"{scratch_dir}/export", rows_per_file=300)
+    files = [name for name in os.listdir(f"{scratch_dir}/export") if name.startswith("part-")]
+    assert len(files) == 4 and all(name.endswith(".csv.gz") for name in files)
+    assert as_bag(read_result_csv(spark, f"{scratch_dir}/export", rows.schema).collect()) == as_bag(rows.collect())
