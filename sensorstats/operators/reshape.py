@@ -14,6 +14,16 @@ from sensorstats.session import checkpoint_dir
 _PARTITION_SHIFT = 33
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` over all of the session's shuffle partitions, so that grouping by them moves nothing more.
+
+    For keys with few rows each, where combining before the shuffle only fills memory.  Naming
+    the number of partitions keeps Spark from merging them by their compressed size, which for
+    sensor values is a small part of what they take in memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, 3, ... in a total ``order`` without a single-partition window.
 

@@ -2,7 +2,25 @@
 
 from __future__ import annotations
 
-from sensorstats.plans import levels, profiles, wind
+import re
+from contextlib import contextmanager
+
+import pytest
+
+from sensorstats.operators.gaps import completed_series
+from sensorstats.plans import inputs, levels, monitoring, profiles, wind
+
+
+@contextmanager
+def _settings(spark, values: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _plan(df) -> str:
@@ -35,3 +53,22 @@ def test_no_job_evaluates_python(spark, data_root):
     for name, (job, _) in sorted(CASES.items()):
         plan = _plan(job(spark, data_dir))
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan, name
+
+
+def test_daily_worst_level_shuffles_station_days_only(spark, data_root):
+    assert _plan(monitoring.daily_worst_level(spark, f"{data_root}/sf0.001")).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "job, shuffles", [(monitoring.rolling_24h_mean, 2), (monitoring.rolling_24h_level, 2), (profiles.station_timestamp_stats, 1)]
+)
+def test_rows_of_nearly_unique_keys_are_not_combined_before_the_shuffle(spark, data_root, job, shuffles):
+    plan = _plan(job(spark, f"{data_root}/sf0.001"))
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange") == shuffles
+    assert "HashAggregate" not in plan[plan.rindex("Exchange"):]
+
+
+def test_estimates_are_made_where_a_stations_hours_lie(spark, data_root):
+    with _settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = _plan(completed_series(inputs.quality(spark, f"{data_root}/sf0.001")))
+    assert not re.search(r"hashpartitioning\(item#\d+, station", plan)
