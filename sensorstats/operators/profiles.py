@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorstats.columns import ITEM_COLUMNS, ITEMS, STATION, TIME
 from sensorstats.functions import calendar as cal
+from sensorstats.operators.reshape import spread
 
 STATISTICS = {
     "avg": F.avg,
@@ -87,8 +88,12 @@ def station_weekly(quality: DataFrame, stats: Sequence[str] = ("avg", "stddev"))
 
 
 def station_timestamp(quality: DataFrame, stats: Sequence[str] = ("avg", "stddev")) -> DataFrame:
-    """Per exact timestamp and station: shows repeated and revised reports."""
-    return item_stats(quality, {TIME: _ts(), STATION: F.col(STATION)}, stats)
+    """Per exact timestamp and station: shows repeated and revised reports.
+
+    Most groups are a single row, so rows are shuffled as they are: partial statistics would be several times their size.
+    """
+    rows = spread(quality.select(TIME, STATION, *ITEM_COLUMNS), TIME, STATION)
+    return item_stats(rows, {TIME: _ts(), STATION: F.col(STATION)}, stats)
 
 
 def station_all_time(quality: DataFrame, located: bool = False) -> DataFrame:
