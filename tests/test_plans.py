@@ -72,3 +72,8 @@ def test_estimates_are_made_where_a_stations_hours_lie(spark, data_root):
     with _settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = _plan(completed_series(inputs.quality(spark, f"{data_root}/sf0.001")))
     assert not re.search(r"hashpartitioning\(item#\d+, station", plan)
+
+
+def test_levels_are_worked_out_once_per_reading_and_not_per_wind_row(spark, data_root):
+    plan = _plan(wind.join_wind(spark, f"{data_root}/sf0.001"))
+    assert 0 <= plan.find("Generate inline(winds") < plan.find("Join")
