@@ -14,14 +14,28 @@ from sensorstats.session import checkpoint_dir
 _PARTITION_SHIFT = 33
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` dealt by ``keys`` over all of the session's shuffle partitions, so that grouping by them moves nothing more.
+def task_count(rows: DataFrame, least: int = 1, rows_per_task: int = 1_000_000) -> int:
+    """Number of tasks, at least ``least``, that leaves none more than about ``rows_per_task`` of ``rows``.
 
-    For keys with few rows each, where combining before the shuffle only fills memory.  Naming
-    the number of partitions keeps Spark from merging them by their compressed size, which for
-    sensor values is a small part of what they take in memory.
+    Sensor values compress so well that a task's share in bytes says little about the memory its rows take.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return max(least, -(-rows.count() // rows_per_task))
+
+
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """``rows`` dealt by ``keys`` over ``tasks`` partitions, so that grouping by them moves nothing more.
+
+    For keys with few rows each, where combining before the shuffle only fills memory.  By default
+    there are as many partitions as the session shuffles to, or more for a large table, whose rows are
+    counted for it.  Naming the number keeps Spark from merging partitions by their compressed size,
+    which for sensor values is a small part of what they take in memory.
+    """
+    return rows.repartition(tasks or task_count(rows, shuffle_tasks(rows)), *keys)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of partitions the session shuffles to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:

@@ -7,7 +7,9 @@ from contextlib import contextmanager
 
 import pytest
 
+from sensorstats.operators import monitoring as monitoring_ops
 from sensorstats.operators.gaps import completed_series
+from sensorstats.operators.reshape import spread
 from sensorstats.plans import inputs, levels, monitoring, profiles, wind
 
 
@@ -77,3 +79,15 @@ def test_estimates_are_made_where_a_stations_hours_lie(spark, data_root):
 def test_levels_are_worked_out_once_per_reading_and_not_per_wind_row(spark, data_root):
     plan = _plan(wind.join_wind(spark, f"{data_root}/sf0.001"))
     assert 0 <= plan.find("Generate inline(winds") < plan.find("Join")
+
+
+def test_rows_are_dealt_over_more_tasks_than_the_session_asks_for_when_they_are_many(spark):
+    with _settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert spread(spark.range(10), "id").rdd.getNumPartitions() == 2
+        assert spread(spark.range(2_500_000), "id").rdd.getNumPartitions() == 3
+
+
+def test_rolling_mean_uses_as_many_tasks_as_its_rows_need(spark, data_root, monkeypatch):
+    monkeypatch.setattr(monitoring_ops, "task_count", lambda rows, least: 13)
+    plan = _plan(monitoring.rolling_24h_mean(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"hashpartitioning\([^)]*, 13\)", plan)) == 2
