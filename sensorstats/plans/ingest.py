@@ -65,7 +65,7 @@ def merged_readings(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     schema = _ingest(lines.classify_measurement_lines(tables.raw_lines(spark, data_dir)), f"{root}/measurement-lines")
     landed = read_outcome(spark, f"{root}/measurement-lines", schema, "parsed", lines.MEASUREMENT_COLUMNS)
     merged = merged_rows(stored, landed, ("station", "measured_at"), _LANDING_ORDER)
-    merged.write.parquet(f"{root}/readings")
+    merged.write.option("maxRecordsPerFile", 1_000_000).parquet(f"{root}/readings")  # files that many tasks can share
     return spark.read.schema(merged.schema).parquet(f"{root}/readings")
 
 

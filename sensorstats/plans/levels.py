@@ -16,9 +16,9 @@ from sensorstats.functions.calendar import year_range
 from sensorstats.functions.text import normalize_address as comma_free
 from sensorstats.operators import cleaning
 from sensorstats.operators import levels as ops
-from sensorstats.operators.reshape import number_rows
+from sensorstats.operators.reshape import number_rows, task_count
 from sensorstats.plans import inputs
-from sensorstats.session import fresh_output_dir
+from sensorstats.session import file_parts, fresh_output_dir
 from sensorstats.sources import tables
 from sensorstats.sources.bands import item_names, threshold_table
 from sensorstats.sources.csv_files import read_result_csv, write_single_csv_per_value
@@ -33,11 +33,14 @@ def write_quality_table(quality: DataFrame, path: str) -> None:
     the year column is derived, so no reading column changes.  Within each
     task the rows are sorted by year, station and time (a local sort, no
     shuffle), so Parquet row groups carry narrow station and time ranges that
-    filtered reads can skip.
+    filtered reads can skip.  The source files are read in parts of about a
+    million rows, as far as their row groups allow, since a task sorts all it reads.
     """
     with_year = quality.withColumn("year", F.year(F.col(TIME)))
     ordered = with_year.sortWithinPartitions("year", STATION, TIME)
-    ordered.write.mode("errorifexists").partitionBy("year").parquet(path)
+    spark = quality.sparkSession
+    with file_parts(spark, task_count(quality, spark.sparkContext.defaultParallelism)):
+        ordered.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def read_quality_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from sensorstats.plans import levels, report, wind
 from sensorstats.sources.csv_files import read_result_csv
+from tests.builders import item_info_df, reading, readings_df, write_tables
 from tests.conftest import as_bag
 from tests.test_csv_inputs import BANDS, WIND, write_lines
 
@@ -39,3 +40,18 @@ def test_report_from_csv_files_with_and_without_bands(spark, scratch_dir):
     broken = write_lines(f"{scratch_dir}/csv-x", "w.csv", [*WIND, "a,2017-01-01 02:00,H,0,1,10,strong"])
     with pytest.raises(Exception, match="(?i)malformed|strong"):
         report.report_from_csv(spark, measurements, broken)
+
+
+def _files_of_readings(spark, folder: str, files: int) -> str:
+    data_dir = write_tables(spark, folder, item_info=item_info_df(spark))
+    rows = [reading("2018-01-01 00:00:00", station) for station in range(files)]
+    readings_df(spark, rows).repartitionByRange(files, "station").write.parquet(f"{data_dir}/readings.parquet")
+    return data_dir
+
+
+def test_quality_table_is_sorted_in_parts_as_small_as_its_rows_need(spark, scratch_dir, monkeypatch):
+    data_dir = _files_of_readings(spark, scratch_dir, 12)
+    monkeypatch.setattr(levels, "task_count", lambda rows, least: 12)
+    table = levels.quality_table_build(spark, data_dir)
+    assert len(table.inputFiles()) == 12 and table.count() == 12
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
