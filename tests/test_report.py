@@ -6,7 +6,7 @@ import pytest
 
 from sensorstats.plans import levels, report, wind
 from sensorstats.sources.csv_files import read_result_csv
-from tests.builders import item_info_df, reading, readings_df, write_tables
+from tests.builders import WIND_SCHEMA, item_info_df, reading, readings_df, ts, write_tables
 from tests.conftest import as_bag
 from tests.test_csv_inputs import BANDS, WIND, write_lines
 
@@ -55,3 +55,11 @@ def test_quality_table_is_sorted_in_parts_as_small_as_its_rows_need(spark, scrat
     table = levels.quality_table_build(spark, data_dir)
     assert len(table.inputFiles()) == 12 and table.count() == 12
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_full_report_sorts_its_quality_table_in_small_parts_too(spark, scratch_dir, monkeypatch):
+    data_dir = _files_of_readings(spark, scratch_dir, 12)
+    spark.createDataFrame([("WS", ts("2018-01-01 00:00:00"), "H", 90, 3, 90, 5)], WIND_SCHEMA).write.parquet(f"{data_dir}/wind.parquet")
+    monkeypatch.setattr(levels, "task_count", lambda rows, least: 12)
+    written = report.full_report_run(spark, data_dir).first()["quality_table"]
+    assert len(spark.read.parquet(written).inputFiles()) == 12
