@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -109,6 +110,23 @@ def test_merging_replaces_by_key_and_again_changes_nothing(spark):
     assert as_bag(merged_rows(first, known, keys, order).collect()) == as_bag(first.collect())
 
 
+def test_merging_moves_few_of_the_rows_it_keeps(spark):
+    stored = spark.range(0, 20_000, 1, 1).selectExpr("id AS station", "cast(id % 7 AS int) AS measured_at", "'old' AS value")
+    landed = spark.range(0, 20_000, 20).selectExpr("'a' AS file_name", "id AS line_no", "cast(id AS int) AS station", "id % 7 AS measured_at", "'new' AS value")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:  # as for landed keys that are too many to send to every task
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        merged = merged_rows(stored, landed, ("station", "measured_at"), ("file_name", "line_no"))
+        rows = merged.selectExpr("station", "value", "spark_partition_id() AS part").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r[:2] for r in rows) == [(i, "old" if i % 20 else "new") for i in range(20_000)]
+    together = Counter(r["part"] for r in rows if r["value"] == "old").most_common(1)[0][1]
+    assert 0.8 * 19_000 < together < 19_000
+
+
 def _daily(spark, values: dict[int, list[float]], start: str = "2018-06-01"):
     first = dt.datetime.fromisoformat(start)
     rows = [(first + dt.timedelta(days=i), s, None if v is None else float(v)) for s, series in values.items() for i, v in enumerate(series)]
